@@ -48,9 +48,9 @@ def one_hot_labels(labels: DataFrame) -> DataFrame:
     cats = labels.select("label").distinct().agg(
         F.array_sort(F.collect_list("label"))
     ).scalar()
-    return labels.select(
+    return labels.select("symbol", "ts", "label", cats.alias("_cats")).select(
         "symbol", "ts", "label",
-        F.transform(cats, lambda c: F.when(c == F.col("label"), 1.0).otherwise(0.0)).alias("one_hot"),
+        F.transform("_cats", lambda c: F.when(c == F.col("label"), 1.0).otherwise(0.0)).alias("one_hot"),
     )
 
 
@@ -70,9 +70,11 @@ def class_weights(labels: DataFrame) -> DataFrame:
 def drop_consecutive_signals(labels: DataFrame) -> DataFrame:
     """Drop a long row whose previous row of the same symbol is also long."""
     prev = F.lag("label").over(series_window())
-    return labels.where(
-        ~((F.col("label") == "long") & F.coalesce(prev == "long", F.lit(False)))
-    ).select("symbol", "ts", "label")
+    return (
+        labels.withColumn("_prev", prev)
+        .where(~((F.col("label") == "long") & F.coalesce(F.col("_prev") == "long", F.lit(False))))
+        .select("symbol", "ts", "label")
+    )
 
 
 def multi_target_labels(
@@ -120,13 +122,19 @@ def parameter_sweep(
     aggregate, so the whole grid costs one shuffle of the clean bars.
     """
     w = series_window()
+    ahead = bars.select(
+        "symbol", "close", *[F.lead("close", h).over(w).alias(f"_f{h}") for h in horizons]
+    )
     ratios = [
-        F.struct(F.lit(h).alias("foresight"), F.try_divide(F.lead("close", h).over(w), F.col("close")).alias("ratio"),
-                 F.lead("close", h).over(w).isNotNull().alias("has"))
+        F.struct(
+            F.lit(h).alias("foresight"),
+            F.try_divide(F.col(f"_f{h}"), F.col("close")).alias("ratio"),
+            F.col(f"_f{h}").isNotNull().alias("has"),
+        )
         for h in horizons
     ]
     grid = F.array(*[F.lit(b) for b in buys])
-    per_h = bars.select("symbol", F.explode(F.array(*ratios)).alias("r"))
+    per_h = ahead.select("symbol", F.explode(F.array(*ratios)).alias("r"))
     per_point = per_h.select(
         "symbol", F.col("r.foresight").alias("foresight"), F.col("r.ratio").alias("ratio"),
         F.col("r.has").alias("has"), F.explode(grid).alias("buy_threshold"),
