@@ -42,7 +42,7 @@ def split_quarantine(delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def drop_incomplete(bars: DataFrame, key: str = "symbol") -> DataFrame:
+def drop_incomplete(bars: DataFrame, key: str | list[str] = "symbol") -> DataFrame:
     """Drop bars with a missing or non-finite field, infinity counting as missing.
 
     Volume counts only for symbols that have it: a symbol whose volume is
