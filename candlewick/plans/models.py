@@ -128,3 +128,16 @@ def build_training_set(spark: SparkSession, folder: str, target: str = "ZYXT", f
     scaled = scaled_features(ex, fit_scaler(ex.where(F.col("split") == "training")))
     label_cols = ["y"] if family == "regression" else ["label"]
     return scaled.select("symbol", "ts", "split", "x", *label_cols)
+
+
+def smote(spark: SparkSession, folder: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Synthetic minority rows per symbol from z-scored clean bars labelled long or none."""
+    from candlewick.models.smote import smote as oversample
+    from candlewick.operators import labels, scaling
+
+    bars = clean_bars(spark, folder)
+    z = scaling.zscore(bars)
+    lab = labels.threshold_labels(bars, 48, 0.02, None).select("symbol", "ts", "label")
+    vec = F.filter(F.array("z_open", "z_high", "z_low", "z_close", "z_volume"), lambda c: c.isNotNull())
+    examples = z.join(lab, ["symbol", "ts"]).select("symbol", "ts", vec.alias("v"), "label")
+    return oversample(examples, k, seed)
