@@ -8,11 +8,10 @@ temporary folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
@@ -38,28 +37,29 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for files the jobs write.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder).  A local session without one gets a new temporary folder, which
-    is then also set as its checkpoint folder.
+    folder).  A local session without one gets a new temporary folder, set as
+    its context's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder; jobs write there")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="candlewick-"))
         root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a shared folder; jobs write there"
-        )
-    root = tempfile.mkdtemp(prefix="candlewick-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return root.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the work root for one run of one job."""
-    path = f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A path under the work root for one run of one job; writers create it."""
+    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table in the work root and read it back.
+
+    Later steps then start from files that every executor can read, so the
+    steps before run once and a lost executor doesn't bring them back.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
