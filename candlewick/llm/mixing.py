@@ -3,8 +3,10 @@
 Each source gets a target in words.  Every document is taken whole as many
 times as the target holds the source; the rest of the target is a sample.
 For it, documents are ranked by random odds over their inclusion odds, and
-the best ranked are taken until the words are used up.  Ranks come from a hash
-of the document, so a rerun takes the same documents.
+the best ranked are taken until the words are used up.  Documents too long for
+the words still missing are passed over, and at the end one more is taken if
+that comes nearer to the target.  Ranks come from a hash of the document, so a
+rerun takes the same documents.
 """
 
 from __future__ import annotations
@@ -67,7 +69,7 @@ def running_words(docs: DataFrame) -> DataFrame:
     Rows are summed within narrow ranges of rank, and ranges by their totals.
     """
     key = ["source", "range"]
-    within = Window.partitionBy(*key).orderBy("rank", "doc_key").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*key).orderBy("rank", "doc_key", "row_key").rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     totals = docs.groupBy(*key).agg(F.sum("size").alias("words"))
     totals = totals.select(*key, F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("base"))
@@ -81,6 +83,17 @@ def running_words(docs: DataFrame) -> DataFrame:
     )
 
 
+def with_missing(ranked: DataFrame) -> DataFrame:
+    """Add ``missing``: the words that the source's target still lacks."""
+    used = ranked.filter("taken").groupBy("source").agg(F.sum("size").alias("used"))
+    missing = F.col("target") - F.col("certain") * F.col("source_size") - F.coalesce("used", F.lit(0))
+    return (
+        ranked.alias("a")
+        .join(used.alias("b"), F.col("a.source").eqNullSafe(F.col("b.source")), "left")
+        .select("a.*", missing.alias("missing"))
+    )
+
+
 def mix_sources(docs: DataFrame, weights: list[float], most_copies: float = 3.0, seed: int = 7) -> DataFrame:
     """How often each document of ``docs`` (doc_id, text, source) is taken.
 
@@ -97,6 +110,7 @@ def mix_sources(docs: DataFrame, weights: list[float], most_copies: float = 3.0,
         "source",
         word_count(F.col("text")).alias("size"),
         F.xxhash64("doc_id", "text", F.lit(seed)).alias("doc_key"),
+        F.monotonically_increasing_id().alias("row_key"),
     )
     sized = stored(sized, "mix-sizes")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -113,18 +127,16 @@ def mix_sources(docs: DataFrame, weights: list[float], most_copies: float = 3.0,
         .withColumn("range", F.floor(chance * RANGES).cast("int"))
         .withColumn("taken", F.lit(False))
     )
-    missing = F.col("target") - F.col("certain") * F.col("source_size")
     for _ in range(OFFERS):
-        used = ranked.filter("taken").groupBy("source").agg(F.sum("size").alias("used"))
-        open_ = (
-            ranked.alias("a")
-            .join(used.alias("b"), F.col("a.source").eqNullSafe(F.col("b.source")), "left")
-            .select("a.*", (missing - F.coalesce("used", F.lit(0))).alias("missing"))
-        )
+        open_ = with_missing(ranked)
         fits = ~F.col("taken") & (F.col("size") > 0) & (F.col("size") <= F.col("missing"))
         offered = running_words(open_.filter(fits))
         offered = offered.withColumn("taken", F.col("words_before") + F.col("size") <= F.col("missing"))
         ranked = stored(offered.drop("words_before").unionByName(open_.filter(~fits)).drop("missing"), "mix-ranks")
+    nearer = with_missing(ranked).filter("not taken and size > 0 and size < 2 * missing")
+    nearest = F.min_by("row_key", F.struct(F.abs(F.col("size") - F.col("missing")), "rank", "doc_key", "row_key"))
+    last = nearer.groupBy("source").agg(nearest.alias("row_key")).select("row_key", F.lit(True).alias("last"))
+    ranked = ranked.join(last, "row_key", "left").withColumn("taken", F.col("taken") | F.coalesce("last", F.lit(False)))
     return ranked.select(
         "doc_id", "source", "size", "source_size", "target", (F.col("certain") + F.col("taken").cast("long")).alias("copies")
     )

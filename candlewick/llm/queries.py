@@ -7,10 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.llm.jaccard import near_duplicates
+from candlewick.llm.lines import remove_repeated_lines
 from candlewick.llm.mixing import mix_sources
 from candlewick.llm.packing import pack_documents
+from candlewick.llm.passages import remove_repeated_passages
 from candlewick.llm.quality import judge_documents
 from candlewick.llm.sharding import shard_rows
+from candlewick.llm.suffixes import remove_repeated_bytes
 from candlewick.sources.tables import read_table
 
 #: Weights that sources get in turn, in code point order.
@@ -22,6 +26,17 @@ def vocabulary_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def without_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that repeat."""
+    left = remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without line blocks that a lower document has, too."""
+    return remove_repeated_lines(read_table(spark, folder, "documents"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every piece of every document in sequences of up to 1024 tokens."""
     return pack_documents(read_table(spark, folder, "documents"), vocabulary_file(), with_ids=False)
@@ -47,6 +62,17 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that repeat."""
+    left = remove_repeated_bytes(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return near_duplicates(read_table(spark, folder, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text figures and the verdict of the quality rules for every document."""
     judged = judge_documents(read_table(spark, folder, "documents").select("doc_id", "text"))

@@ -84,6 +84,15 @@ class Words:
         """A 64-bit hash of each word."""
         return run_hashes(self.data, self.starts, WORD_KEYS)
 
+    def joined(self) -> tuple[np.ndarray, np.ndarray]:
+        """All words with one space after each, and the bounds of the words there."""
+        lengths = self.ends - self.starts + 1
+        bounds = np.append(0, np.cumsum(lengths))
+        places = np.arange(bounds[-1]) + np.repeat(self.starts - bounds[:-1], lengths)
+        text = np.append(self.data, np.uint8(0x20))[places]
+        text[bounds[1:] - 1] = 0x20
+        return text, bounds
+
 
 def run_hashes(data: np.ndarray, starts: np.ndarray, byte_keys: np.ndarray) -> np.ndarray:
     """Hash the bytes from each start to the next: keyed bytes times keyed places, summed and mixed.
@@ -99,9 +108,11 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, byte_keys: np.ndarray) -> n
     return mix(np.add.reduceat(products, starts))
 
 
-def word_table(texts: pa.Array) -> Words:
-    """Find all words of a text column; a null text has none."""
+def word_table(texts: pa.Array, lower: bool = False) -> Words:
+    """Find all words of a text column, on request with A-Z lowered; a null text has none."""
     data, bounds = text_bytes(texts)
+    if lower:
+        data = np.where((data >= 0x41) & (data <= 0x5A), data + np.uint8(32), data)
     space = SPACES[data]
     after = np.ones(len(data) + 1, bool)
     after[1:] = space
