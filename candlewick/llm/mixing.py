@@ -30,6 +30,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def document_key(seed: int) -> Column:
+    """Stands for a document in random choices; equal for equal documents."""
+    return F.xxhash64("doc_id", "text", F.lit(seed))
+
+
 def source_targets(sizes: DataFrame, weights: list[float], most_copies: float = 3.0) -> DataFrame:
     """Words to take from each source: (source, source_size, target).
 
@@ -98,7 +103,7 @@ def mix_sources(docs: DataFrame, weights: list[float], most_copies: float = 3.0,
     """How often each document of ``docs`` (doc_id, text, source) is taken.
 
     Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``,
-    ``target`` (words wanted of its source) and ``copies``.
+    ``target`` (words wanted of its source), ``copies`` and ``doc_key``.
 
     Documents without words count 0 and are taken with certain copies only.
     Null sources form one source, the last.  Repeated rows are documents of
@@ -109,7 +114,7 @@ def mix_sources(docs: DataFrame, weights: list[float], most_copies: float = 3.0,
         "doc_id",
         "source",
         word_count(F.col("text")).alias("size"),
-        F.xxhash64("doc_id", "text", F.lit(seed)).alias("doc_key"),
+        document_key(seed).alias("doc_key"),
         F.monotonically_increasing_id().alias("row_key"),
     )
     sized = stored(sized, "mix-sizes")
@@ -138,5 +143,19 @@ def mix_sources(docs: DataFrame, weights: list[float], most_copies: float = 3.0,
     last = nearer.groupBy("source").agg(nearest.alias("row_key")).select("row_key", F.lit(True).alias("last"))
     ranked = ranked.join(last, "row_key", "left").withColumn("taken", F.col("taken") | F.coalesce("last", F.lit(False)))
     return ranked.select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("certain") + F.col("taken").cast("long")).alias("copies")
+        "doc_id",
+        "source",
+        "size",
+        "source_size",
+        "target",
+        (F.col("certain") + F.col("taken").cast("long")).alias("copies"),
+        "doc_key",
     )
+
+
+def mixed_documents(docs: DataFrame, weights: list[float], most_copies: float = 3.0, seed: int = 7) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them; equal documents are all taken equally often."""
+    copies = mix_sources(docs, weights, most_copies, seed).groupBy("doc_key").agg(F.max("copies").alias("mix_copies"))
+    keyed = docs.select(document_key(seed).alias("mix_key"), "*")
+    taken = keyed.join(copies.filter("mix_copies > 0"), F.col("mix_key") == F.col("doc_key"))
+    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int")))).select(*docs.columns)
