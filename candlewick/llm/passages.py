@@ -21,7 +21,7 @@ from candlewick.llm.stretches import Marks, Stretch, covered, marks_from_hashes,
 from candlewick.llm.words import gram_hashes, row_sums, word_table
 
 #: Words whose hash makes an anchor.
-ANCHOR_WORDS = 12
+ANCHOR_WORDS = 6
 
 #: Letters are code points from here on, above the surrogates.
 FIRST_LETTER = 0xE000

@@ -30,6 +30,9 @@ from pyspark.sql import functions as F
 from candlewick.llm.words import slices
 from candlewick.session import stored
 
+#: Bits of a distance within a stretch; windows must be shorter than these can tell.
+PLACE_BITS = 12
+
 #: Bytes of stretches that are compared at once; the stretches of one anchor stay together.
 COMPARED_BYTES = 4_000_000
 
@@ -111,22 +114,38 @@ def marks_from_hashes(hashes: np.ndarray, first: np.ndarray, window: int, part:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a 128-bit key of the text, equal for equal texts."""
-    return docs.withColumns({"key1": F.xxhash64("text"), "key2": F.xxhash64(F.lit(1), "text")})
+    """``docs`` with a key of the text, equal for equal texts: a hash and the length in bytes."""
+    return docs.withColumns({"key": F.xxhash64("text"), "size": F.octet_length("text")})
+
+
+def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same places in as few ranges as possible."""
+    found: list[tuple[int, int]] = []
+    for begin, end in sorted(ranges):
+        if found and begin <= found[-1][1]:
+            found[-1] = found[-1][0], max(end, found[-1][1])
+        else:
+            found.append((begin, end))
+    return found
 
 
 def all_marks(docs: DataFrame, method: Method) -> DataFrame:
+    """One row per stretch: the text's key, the anchor, and a mark that holds its place.
+
+    There are many of them, so a mark is one number: the first window's start,
+    then the number of further windows and the anchor's distance.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 found = method.mark(part.column("text"))
                 rows = pa.array(found.rows)
-                columns = [part.column("key1").take(rows), part.column("key2").take(rows), pa.array(found.anchors)]
-                columns += [pa.array(x.astype(np.int32)) for x in (found.begins, found.lasts, found.places)]
-                yield pa.RecordBatch.from_arrays(columns, names=["key1", "key2", "anchor", "begin", "last", "place"])
+                mark = (found.begins << 2 * PLACE_BITS) + ((found.lasts - found.begins) << PLACE_BITS) + found.places
+                columns = [part.column("key").take(rows), pa.array(found.anchors), pa.array(mark)]
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "anchor", "mark"])
 
-    schema = "key1 long, key2 long, anchor long, begin int, last int, place int"
-    return keyed(docs).select("key1", "key2", "text").mapInArrow(run, schema)
+    return keyed(docs).select("key", "text").mapInArrow(run, "key long, anchor long, mark long")
 
 
 def cut_stretches(docs: DataFrame, marks: DataFrame, method: Method) -> DataFrame:
@@ -136,26 +155,27 @@ def cut_stretches(docs: DataFrame, marks: DataFrame, method: Method) -> DataFram
         for batch in batches:
             for part in slices(batch, "text"):
                 cut = method.cutter(part.column("text"))
-                columns = [part.column(name).to_pylist() for name in ("key1", "key2", "marks")]
+                columns = [part.column(name).to_pylist() for name in ("key", "size", "marks")]
                 copies = Counter(zip(*columns[:2], strict=True))
                 done: set[tuple[int, int]] = set()
                 found: dict[tuple[int, int, bytes], list[dict]] = {}
-                for row, (key1, key2, marked) in enumerate(zip(*columns, strict=True)):
-                    if (key1, key2) in done:
+                for row, (key, size, marked) in enumerate(zip(*columns, strict=True)):
+                    if (key, size) in done:
                         continue
-                    done.add((key1, key2))
-                    for mark in marked:
-                        text = cut(row, mark["begin"], mark["last"] + method.window)
-                        place = {"key1": key1, "key2": key2, "begin": mark["begin"], "copies": copies[key1, key2]}
-                        found.setdefault((mark["anchor"], mark["place"], text), []).append(place)
+                    done.add((key, size))
+                    for anchor, mark in map(dict.values, marked):
+                        begin, distance = mark >> 2 * PLACE_BITS, mark % (1 << PLACE_BITS)
+                        last = begin + (mark >> PLACE_BITS) % (1 << PLACE_BITS)
+                        place = {"key": key, "size": size, "begin": begin, "copies": copies[key, size]}
+                        found.setdefault((anchor, distance, cut(row, begin, last + method.window)), []).append(place)
                 columns = [pa.array([key[i] for key in found], kind) for i, kind in enumerate(kinds)]
                 columns.append(pa.array(found.values(), found_type))
                 yield pa.RecordBatch.from_arrays(columns, names=["anchor", "place", "stretch", "found"])
 
     kinds = [pa.int64(), pa.int32(), pa.binary()]
-    found_type = pa.list_(pa.struct({"key1": pa.int64(), "key2": pa.int64(), "begin": pa.int32(), "copies": pa.int32()}))
-    texts = keyed(docs).select("key1", "key2", "text").join(marks, ["key1", "key2"])
-    schema = "anchor long, place int, stretch binary, found array<struct<key1: long, key2: long, begin: int, copies: int>>"
+    found_type = pa.list_(pa.struct({"key": pa.int64(), "size": pa.int32(), "begin": pa.int32(), "copies": pa.int32()}))
+    texts = keyed(docs).select("key", "size", "text").join(marks, "key")
+    schema = "anchor long, place int, stretch binary, found array<struct<key: long, size: int, begin: int, copies: int>>"
     return texts.mapInArrow(run, schema)
 
 
@@ -188,26 +208,26 @@ def repeated_ranges(docs: DataFrame, method: Method) -> DataFrame:
     """
     marks = stored(all_marks(docs.filter("text is not null"), method), "repeat-marks")
     recurring = marks.groupBy("anchor").count().filter("count > 1").select("anchor")
-    marked = F.collect_set(F.struct("anchor", "begin", "last", "place")).alias("marks")
-    marks = marks.join(recurring, "anchor", "left_semi").groupBy("key1", "key2").agg(marked)
+    marked = F.collect_set(F.struct("anchor", "mark")).alias("marks")
+    marks = marks.join(recurring, "anchor", "left_semi").groupBy("key").agg(marked)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for groups in anchor_groups(batches):
             rows = [
-                (place["key1"], place["key2"], place["begin"] + begin, place["begin"] + end)
+                (place["key"], place["size"], place["begin"] + begin, place["begin"] + end)
                 for stretch, ranges in method.compare([group for group in groups if group])
+                for begin, end in merged(ranges)
                 for place in stretch.found
-                for begin, end in ranges
             ]
             columns = zip(*rows, strict=True) if rows else [[]] * 4
-            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32()]
             arrays = [pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, names=["key1", "key2", "begin", "end"])
+            yield pa.RecordBatch.from_arrays(arrays, names=["key", "size", "begin", "end"])
 
     stretches = cut_stretches(docs.filter("text is not null"), marks, method)
     stretches = stretches.repartition("anchor").sortWithinPartitions("anchor")
-    ranges = stored(stretches.mapInArrow(run, "key1 long, key2 long, begin int, end int"), "repeat-ranges")
-    return ranges.groupBy("key1", "key2").agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
+    ranges = stored(stretches.mapInArrow(run, "key long, size int, begin int, end int"), "repeat-ranges")
+    return ranges.groupBy("key", "size").agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
 
 
 def without_repeats(docs: DataFrame, method: Method, clean: Callable[[pa.Array, pa.Array], dict], added: str) -> DataFrame:
@@ -219,7 +239,7 @@ def without_repeats(docs: DataFrame, method: Method, clean: Callable[[pa.Array,
     docs = docs.drop(*[field.split()[0] for field in added.split(", ")])
     others = [field for field in docs.schema if field.name != "text"]
     rows = docs.select("text", F.struct(*[F.col(f"`{field.name}`") for field in others]).alias("others"))
-    rows = keyed(rows).join(repeated_ranges(docs.select("text"), method), ["key1", "key2"], "left")
+    rows = keyed(rows).join(repeated_ranges(docs.select("text"), method), ["key", "size"], "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
