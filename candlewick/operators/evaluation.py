@@ -103,7 +103,7 @@ def classification_metrics(attached: DataFrame) -> DataFrame:
     """Accuracy and clipped cross-entropy of the normalised score vectors, per model."""
     scored = with_predicted(attached)
     true_pos = F.array_position("_names", F.col("label"))
-    share = F.element_at("_vec", true_pos.cast("int")) / F.aggregate("_vec", F.lit(0.0), lambda a, x: a + x)
+    share = F.try_divide(F.element_at("_vec", true_pos.cast("int")), F.aggregate("_vec", F.lit(0.0), lambda a, x: a + x))
     clipped = F.least(F.greatest(share, F.lit(1e-7)), F.lit(1 - 1e-7))
     return scored.groupBy("model_id").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -128,15 +128,17 @@ def roc_curve(attached: DataFrame, single_target_models: DataFrame) -> DataFrame
         F.count_if(F.col("label") == positive).alias("_p"),
         F.count_if(F.col("label") != positive).alias("_n"),
     )
-    totals = per_score.groupBy("model_id").agg(F.sum("_p").alias("_P"), F.sum("_n").alias("_N"))
-    w = Window.partitionBy("model_id").orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, 0)
-    cum = per_score.select(
-        "model_id", "threshold",
-        F.sum("_p").over(w).alias("_tp"), F.sum("_n").over(w).alias("_fp"),
-    )
-    start = totals.select("model_id", F.lit(float("inf")).alias("threshold"),
-                          F.lit(0).cast("bigint").alias("_tp"), F.lit(0).cast("bigint").alias("_fp"))
-    points = cum.unionByName(start).join(totals, "model_id")
+    w = Window.partitionBy("model_id").orderBy(F.desc("threshold"))
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    until = w.rowsBetween(Window.unboundedPreceding, 0)
+    zero = F.lit(0).cast("bigint")
+    start = F.struct(F.lit(float("inf")).alias("threshold"), zero.alias("_tp"), zero.alias("_fp"))
+    own = F.struct("threshold", "_tp", "_fp")
+    points = per_score.select(
+        "model_id", "threshold", F.row_number().over(w).alias("_place"),
+        F.sum("_p").over(until).alias("_tp"), F.sum("_n").over(until).alias("_fp"),
+        F.sum("_p").over(whole).alias("_P"), F.sum("_n").over(whole).alias("_N"),
+    ).select("model_id", "_P", "_N", F.inline(F.when(F.col("_place") == 1, F.array(start, own)).otherwise(F.array(own))))
     valid = (F.col("_P") > 0) & (F.col("_N") > 0)
     return points.select(
         "model_id", "threshold",

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.timeparse import parse_bar_time
-from candlewick.schema import BAR_COLUMNS, BAR_FIELDS, PRICE_FIELDS
+from candlewick.schema import BAR_COLUMNS, PRICE_FIELDS
 
 
 def is_finite(c: Column) -> Column:
@@ -46,19 +46,18 @@ def drop_incomplete(bars: DataFrame, key: str | list[str] = "symbol") -> DataFra
     """Drop bars with a missing or non-finite field, infinity counting as missing.
 
     Volume counts only for symbols that have it: a symbol whose volume is
-    null in every bar keeps its bars.  The per-symbol flag is a grouped
-    aggregate (one row per symbol, partially aggregated before the shuffle)
-    joined back, so no task ever holds a whole symbol.
+    null in every bar keeps its bars.  The flag is a window over the symbol's
+    bars, whose number the calendar bounds, and the partitioning serves the
+    per-symbol windows that follow.
     """
-    has_volume = bars.groupBy(key).agg(
-        F.max(F.col("volume").isNotNull().cast("int")).alias("_has_volume")
-    )
+    keys = [key] if isinstance(key, str) else key
+    has_volume = F.max(F.col("volume").isNotNull().cast("int")).over(Window.partitionBy(*keys))
     complete = F.lit(True)
     for f in PRICE_FIELDS:
         complete = complete & is_finite(F.col(f))
     complete = complete & ((F.col("_has_volume") == 0) | is_finite(F.col("volume")))
     return (
-        bars.join(has_volume, key, "inner")
+        bars.withColumn("_has_volume", has_volume)
         .where(complete)
         .drop("_has_volume")
     )
@@ -73,12 +72,3 @@ def dedupe_bars(bars: DataFrame) -> DataFrame:
     return bars.groupBy(*BAR_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def distinct_bars(bars: DataFrame) -> DataFrame:
-    """Rows distinct over the bar columns, null and NaN each equal to themselves."""
-    return bars.select(*BAR_COLUMNS).dropDuplicates()
-
-
-__all__ = [
-    "is_finite", "quarantine_reason", "split_quarantine", "drop_incomplete",
-    "dedupe_bars", "distinct_bars", "BAR_FIELDS",
-]

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.calendar import close_of_day, last_market_open
 
 
-def filter_year(bars: DataFrame, cutoff: int = 2000) -> DataFrame:
-    """Keep bars in calendar years strictly after ``cutoff``.
+def naive_time(moment: dt.datetime) -> Column:
+    """A literal wall-clock time, the same under every time zone of the driver."""
+    return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
 
-    Written as a comparison with a literal so the scan can skip row groups.
-    """
-    start = dt.datetime(cutoff + 1, 1, 1)
-    return bars.where(F.col("ts") >= F.lit(start).cast("timestamp_ntz"))
+
+def filter_year(bars: DataFrame, cutoff: int = 2000) -> DataFrame:
+    """Keep bars in calendar years strictly after ``cutoff``."""
+    return bars.where(F.col("ts") >= naive_time(dt.datetime(cutoff + 1, 1, 1)))
 
 
 def clip_range(
@@ -31,9 +32,9 @@ def clip_range(
     """
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (F.col("ts") >= F.lit(start).cast("timestamp_ntz"))
+        cond = cond & (F.col("ts") >= naive_time(start))
     if end is not None:
-        cond = cond & (F.col("ts") <= F.lit(end).cast("timestamp_ntz"))
+        cond = cond & (F.col("ts") <= naive_time(end))
     return bars.where(cond)
 
 
@@ -57,7 +58,7 @@ def stale_symbols(bars: DataFrame, as_of: dt.datetime | None = None) -> DataFram
     if as_of is None:
         moment = F.max("last_ts").over(Window.partitionBy())
     else:
-        moment = F.lit(as_of).cast("timestamp_ntz")
+        moment = naive_time(as_of)
     return (
         last.withColumn("_as_of", moment)
         .withColumn(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.calendar import calendar_columns, close_of_day, is_market_open, last_market_open
 from candlewick.operators import align, horizon, quality, resample, scaling, select
+from candlewick.session import new_run_dir
 from candlewick.sources.bars import scan_bars, scan_bars_with_arrival
 from candlewick.sources.tables import read_table
 
@@ -35,20 +36,11 @@ def scan_bars_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_bars(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
-    """Rows failing validation, with the first failing reason.
-
-    With ``quarantine_path`` the failing rows are also written there, and
-    the passing rows are returned by :func:`passing_bars` unchanged.
-    """
-    good, bad = quality.split_quarantine(read_table(spark, folder, "bars"))
-    if quarantine_path:
-        bad.write.mode("append").parquet(quarantine_path)
-    return bad
-
-
-def passing_bars(spark: SparkSession, folder: str) -> DataFrame:
-    good, _ = quality.split_quarantine(read_table(spark, folder, "bars"))
-    return good
+    """Write the rows failing validation to a quarantine table, with the first failing reason, and return them."""
+    _, bad = quality.split_quarantine(read_table(spark, folder, "bars"))
+    path = quarantine_path or new_run_dir(spark, "quarantine")
+    bad.write.mode("append").parquet(path)
+    return spark.read.schema(bad.schema).parquet(path)
 
 
 def resample_mean(spark: SparkSession, folder: str, interval: str = "30T") -> DataFrame:

@@ -13,6 +13,7 @@ from candlewick.models.examples import class_examples, fit_scaler, raw_windows,
 from candlewick.operators import registry as reg
 from candlewick.plans.bars import clean_bars
 from candlewick.session import new_run_dir
+from candlewick.sources.tables import read_table
 
 
 def train_regressor(spark: SparkSession, folder: str, target: str = "ZYXT", out_root: str | None = None) -> DataFrame:
@@ -42,7 +43,7 @@ def fit_and_register_classifier(
     scaler = spark.read.parquet(scaler_path)
     examples = train._persist(scaled_features(ex, scaler), f"{root}/examples")
     classes = _classes(sell)
-    model = train.fit_classifier(examples.where(F.col("split") == "training"), len(classes))
+    model = train.fit_classifier(examples.where(F.col("split") == "training"))
     scored = train.class_scores(model, examples, classes)
     val = scored.where(F.col("split") == "validation")
     acc_row = val.agg(F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("a")).first()
@@ -51,14 +52,17 @@ def fit_and_register_classifier(
                          targets=(target,), inputs=(target,))
     model_path = f"{root}/model"
     model.write().overwrite().save(model_path)
+    known = read_table(spark, folder, "model_registry").agg(F.max("model_id")).first()[0] or 0
     registration = spark.createDataFrame(
-        [(1, spec.foresight, spec.hindsight, spec.buy_threshold, spec.sell_threshold, spec.hindsight_interval,
+        [(known + 1, spec.foresight, spec.hindsight, spec.buy_threshold, spec.sell_threshold, spec.hindsight_interval,
           1, 1, list(spec.targets), list(spec.inputs), float(accuracy), model_path)],
         "model_id int, foresight int, hindsight int, buy_threshold double, sell_threshold double, "
         "hindsight_interval string, n_tickers int, n_target_tickers int, targets array<string>, "
         "inputs array<string>, validation_accuracy double, model_path string",
     ).withColumn("registered_at", F.localtimestamp())
     registration.write.mode("append").parquet(f"{root}/registry")
+    best = reg.register_best_model(spark.read.parquet(f"{root}/registry"))
+    best.write.parquet(new_run_dir(spark, "registry-version"))
     return spec, scored, f"{root}/registry", scaler_path
 
 
@@ -92,13 +96,13 @@ def tune_hyperparameters(spark: SparkSession, folder: str, target: str = "ZYXT",
 
 
 def score_batch(spark: SparkSession, folder: str, spec: reg.ModelSpec | None = None) -> DataFrame:
-    """Find the registered model matching the specification, load it and score every example."""
+    """Find the registered model matching the specification, load it and score every example, the newest included."""
     fitted_spec, _, registry_path, scaler_path = fit_and_register_classifier(spark, folder)
     spec = spec or fitted_spec
     model_id, model_path = reg.find_model(spark.read.parquet(registry_path), spec)
     model = LogisticRegressionModel.load(model_path)
     target = spec.targets[0]
-    ex = class_examples(clean_bars(spark, folder), target, sell=spec.sell_threshold, split=False)
+    ex = class_examples(clean_bars(spark, folder), target, sell=spec.sell_threshold, split=False, labelled=False)
     scored = train.class_scores(model, scaled_features(ex, spark.read.parquet(scaler_path)), _classes(spec.sell_threshold))
     return scored.select(F.lit(model_id).alias("model_id"), "symbol", "ts", "label", "predicted", "scores")
 
