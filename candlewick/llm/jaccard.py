@@ -34,8 +34,8 @@ TILE_HASHES = 4
 #: Least similarity of a link, in hundredths.
 LEAST_PERCENT = 75
 
-#: Bits of a bitmap for each shingle of its size band, before rounding to a power of two.
-BITS_PER_SHINGLE = 2
+#: Bits of a bitmap for each shingle, before rounding up to a power of two.
+BITS_PER_SHINGLE = 8
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -116,7 +116,7 @@ def open_pairs(nodes: np.ndarray, groups: np.ndarray, sizes: np.ndarray, maps: l
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """Each document's set size, set key, tiles and bitmap."""
+    """Each document's set size, set key and tiles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,11 +129,10 @@ def signatures(docs: DataFrame) -> DataFrame:
                     pa.array([len(x) for x in sets], pa.int64()),
                     pa.array(both, pa.binary()),
                     pa.array(tiles, pa.list_(pa.int64())),
-                    pa.array([bitmap(x).tobytes() if len(x) else b"" for x in sets], pa.binary()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_key", "tiles", "bits"])
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_key", "tiles"])
 
-    schema = "doc_id long, n_shingles long, set_key binary, tiles array<long>, bits binary"
+    schema = "doc_id long, n_shingles long, set_key binary, tiles array<long>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
@@ -152,16 +151,24 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The sorted shingle hashes of the documents in ``nodes``."""
+    """The sorted shingle hashes of the documents in ``nodes``, their number and bitmap."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                found = [x.tobytes() for x in shingle_sets(part.column("text"))]
-                yield pa.RecordBatch.from_arrays([part.column("node"), pa.array(found, pa.binary())], names=["node", "shingles"])
+                sets = list(shingle_sets(part.column("text")))
+                columns = [
+                    part.column("node"),
+                    pa.array([x.tobytes() for x in sets], pa.binary()),
+                    pa.array([len(x) for x in sets], pa.int64()),
+                    pa.array([bitmap(x).tobytes() for x in sets], pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=["node", "shingles", "n_shingles", "bits"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
-    return texts.join(nodes, "node", "left_semi").mapInArrow(run, "node long, shingles binary")
+    return texts.join(nodes, "node", "left_semi").mapInArrow(
+        run, "node long, shingles binary, n_shingles long, bits binary"
+    )
 
 
 def tile_pairs(members: DataFrame) -> DataFrame:
@@ -231,7 +238,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     labelled = members.join(joined, "node", "left").select("tile", "node", label)
     open_ = labelled.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     open_ = labelled.join(open_.filter("low < high").select("tile"), "tile", "left_semi")
-    rest = tile_pairs(open_.join(one.select("node", "n_shingles", "bits"), "node"))
+    rest = tile_pairs(open_.join(sets.select("node", "n_shingles", "bits"), "node"))
     found = components(links.unionByName(verified(rest, sets)))
 
     grouped = signed.join(nodes, "set_key", "left").join(found, "node", "left")
