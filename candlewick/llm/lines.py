@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.quality import LINE_KEYS
-from candlewick.llm.words import SPACES, gram_hashes, mix, run_hashes, slices, text_bytes
+from candlewick.llm.words import SPACES, gram_hashes, keys, mix, run_hashes, slices, text_bytes
 
 #: Lines in one rolling hash.
 ROLLING_LINES = 2
@@ -78,18 +78,21 @@ def cut_chunks(part: pa.RecordBatch) -> dict[str, pa.Array | np.ndarray]:
         if texts[i] in seen:
             removed[i] = True
         seen.add(texts[i])
-    keys = part.column("row_key").to_numpy()[row]
+    row_keys = part.column("row_key").to_numpy()[row]
     number = np.arange(len(row)) - np.searchsorted(row, row)
-    own = mix(keys.astype(np.uint64) + number.astype(np.uint64))
+    own = mix(row_keys.astype(np.uint64) + number.astype(np.uint64))
     contested = ~removed & (filled > 1)
-    sums = np.add.reduceat(hashes * (2 * (np.arange(len(hashes)) - np.repeat(begins, lines)) + 1).astype(np.uint64), begins) if len(begins) else own
+    sums = own
+    if len(begins):
+        place = np.arange(len(hashes)) - np.repeat(begins, lines)
+        sums = mix(np.add.reduceat(hashes * keys(int(lines.max()), seed=6)[place], begins))
     return {
         "row": row,
         "number": number,
         "lines": lines,
         "removed": removed,
         "contested": contested,
-        "place": np.where(contested, mix(sums), own).view(np.int64),
+        "place": np.where(contested, sums, own).view(np.int64),
         "chunk": pa.array([None if gone else text for gone, text in zip(removed.tolist(), texts, strict=True)], pa.binary()),
     }
 
