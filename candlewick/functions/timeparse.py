@@ -99,14 +99,3 @@ def interval_seconds_col(interval: Column) -> Column:
         .when(unit == "H", n * 3600)
         .when(unit == "D", n * 86400)
     )
-
-
-def bucket_start_sql(column: str, seconds: int) -> str:
-    """The same bucket start as a SQL expression over a column name."""
-    if seconds >= 86400:
-        return f"cast(to_date({column}) as timestamp_ntz)"
-    sod = f"(hour({column}) * 3600 + minute({column}) * 60 + cast(second({column}) as int))"
-    return (
-        f"(cast(to_date({column}) as timestamp_ntz) + make_dt_interval(0, 0, 0, "
-        f"cast({sod} - {sod} % {seconds} as decimal(18,6))))"
-    )

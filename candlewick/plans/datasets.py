@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.calendar import calendar_columns
-from candlewick.operators import horizon, labels, scaling, sequences
+from candlewick.models.examples import fit_scaler
+from candlewick.operators import align, horizon, labels, scaling, sequences
 from candlewick.plans.bars import clean_bars
 from candlewick.schema import BAR_FIELDS
+from candlewick.session import stored
+
+
+#: The instrument that trades at all hours.
+ROUND_THE_CLOCK = "ZYXT"
+
+
+def no_values() -> Column:
+    return F.array().cast("array<double>")
 
 
 def threshold_labels(
@@ -164,6 +174,58 @@ def split_windows(rows: DataFrame, n: int = 8, train_step: int = 4, other_step:
     )
 
 
+def panel_examples(
+    spark: SparkSession, folder: str, targets: list[str] | None = None, inputs: list[str] | None = None,
+    interval: str = "30T", lags: tuple[int, ...] = (), n: int = 8, h: int = 48,
+) -> DataFrame:
+    """Scaled sequence examples for several targets from the aligned bars of several symbols.
+
+    Symbols are aligned on all their times once each has a bar, carrying bars
+    forward, if the round-the-clock instrument is among them, else on common
+    times.  All offsets count aligned times.  ``y`` and ``price`` follow the
+    sorted targets; features are scaled by the training rows.
+    """
+    targets = sorted(set(targets or ["NQZI", "ZYXT"]))
+    symbols = sorted({*targets, *(inputs or ["NQZI", "VLTZ", "ZYXT"])})
+    bars = clean_bars(spark, folder, interval)
+    if ROUND_THE_CLOCK in symbols:
+        filled = align.align_outer_ffill(bars, symbols).where("close is not null")
+        panel = align.align_inner(filled.drop("filled"), symbols)
+    else:
+        panel = align.align_inner(bars, symbols)
+    has_volume = F.max(F.col("volume").isNotNull()).over(Window.partitionBy("symbol"))
+    best = horizon.forward_max_return(panel, h).select("symbol", "ts", F.col("max_return").alias("best"))
+    lagged = horizon.lag_features(panel, interval, lags)
+    is_target = F.col("symbol").isin(targets)
+    lag_values = F.array(*[F.col(f"close_lag_{k}") for k in lags]).cast("array<double>")
+    own = F.struct(
+        "symbol",
+        F.concat(F.array("open", "high", "low", "close"), F.when(has_volume, F.array("volume")).otherwise(no_values())).alias("f"),
+        F.when(is_target, lag_values).otherwise(no_values()).alias("lags"),
+        is_target.alias("target"), "best", "close",
+    )
+    rows = panel.join(best, ["symbol", "ts"]).join(lagged, ["symbol", "ts"]).select("ts", own.alias("own"))
+    rows = rows.groupBy("ts").agg(F.array_sort(F.collect_list("own")).alias("own"))
+    wanted = F.filter("own", lambda x: x["target"])
+    cal = calendar_columns(F.col("ts"))
+    features = F.concat(
+        F.flatten(F.transform("own", lambda x: x["f"])),
+        F.flatten(F.transform("own", lambda x: x["lags"])),
+        F.array(*[cal[name].cast("double") for name in ("day", "month", "weekday", "minute")]),
+    )
+    rows = rows.select(
+        F.lit("panel").alias("symbol"), "ts", features.alias("f_raw"),
+        F.transform(wanted, lambda x: x["best"]).alias("max_return"), F.transform(wanted, lambda x: x["close"]).alias("close"),
+    ).where(~F.exists("f_raw", lambda x: x.isNull()))
+    rows = stored(sequences.chrono_split(rows, 0.2, 0.1), "panel-rows")
+    scaler = fit_scaler(rows.where(F.col("split") == "training"))
+    rows = rows.withColumns({"_m": scaler.select("mean").scalar(), "_s": scaler.select("std").scalar()})
+    scaled = F.transform(
+        "f_raw", lambda x, i: F.when(F.get("_s", i) == 0, 0.0).otherwise((x - F.get("_m", i)) / F.get("_s", i))
+    )
+    return split_windows(rows.withColumn("f", scaled), n).select("ts", "split", "x", "y", "price")
+
+
 def assemble_examples(spark: SparkSession, folder: str, target: str = "ZYXT", persist_path: str | None = None) -> DataFrame:
     """Scaled regression examples of one target with their split, written once and read back."""
     from candlewick.session import new_run_dir

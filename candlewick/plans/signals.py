@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import evaluation, signals
 from candlewick.plans.bars import scanned_bars
+from candlewick.schema import BAR_FIELDS
 from candlewick.sources.tables import read_table
 
 
@@ -44,6 +45,16 @@ def model_series(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.model_series(scanned_bars(spark, folder), read_table(spark, folder, "model_registry"))
 
 
+def registered_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Each registered model's target series at its interval, bars numbered from 0."""
+    models = read_table(spark, folder, "model_registry").select(
+        "model_id", F.explode(F.array_distinct("targets")).alias("symbol"), F.col("hindsight_interval").alias("interval")
+    )
+    return model_series(spark, folder).join(models, ["symbol", "interval"]).select(
+        "model_id", "symbol", (F.col("rn") - 1).cast("bigint").alias("row"), "ts", *BAR_FIELDS
+    )
+
+
 def signal_returns(spark: SparkSession, folder: str) -> DataFrame:
     conf = signals.confident_signals(_rows(spark, folder))
     return signals.price_signals(conf, model_series(spark, folder))

@@ -12,6 +12,7 @@ from candlewick.operators import evaluation, store
 from candlewick.plans import models, sources
 from candlewick.session import new_run_dir
 from candlewick.sources import vendors
+from candlewick.sources.bars import read_bar_files, write_bar_files
 from candlewick.streaming import jobs, state
 
 T0 = dt.datetime(2024, 1, 2, 9, 30)
@@ -68,6 +69,24 @@ def test_vendor_files(spark):
         assert [(row.symbol, row.ts, row.close, row.volume) for row in found.collect()] == [("AAA", dt.datetime(2020, 1, 2, 9, 30), 1.0, None)]
 
 
+def test_files_are_read_as_written(spark):
+    rows = [("AAA", minute(i), 1.0, 2.0, 0.5, 1.5, None) for i in range(5)]
+    bars = spark.createDataFrame(rows, f"symbol string, ts timestamp_ntz, {BAR}")
+    path = new_run_dir(spark, "files-test")
+    write_bar_files(bars, f"{path}/bars")
+    assert sorted(read_bar_files(spark, f"{path}/bars").collect()) == sorted(bars.collect())
+    finam = [("XQEX.AAA", "1", "20200102", "093000", 1.0, 2.0, 0.5, 1.5, 9.0)]
+    names = "ticker string, per string, date string, time string, open double, high double, low double, close double, vol double"
+    spark.createDataFrame(finam, names).write.option("header", True).csv(f"{path}/finam")
+    lines = vendors.read_finam_files(spark, f"{path}/finam").withColumn("file_name", F.lit("XQEX.AAA.csv"))
+    assert [(row.symbol, row.close) for row in vendors.ingest_finam(lines).collect()] == [("AAA", 1.5)]
+    other = [("01/02/2020 08:30", 1.0, 2.0, 0.5, 1.5, 0.0, "+1%", 3.0), ("Downloaded", *[None] * 7)]
+    names = "time string, open double, high double, low double, last double, change double, pct_chg string, volume double"
+    spark.createDataFrame(other, names).write.option("header", True).csv(f"{path}/barchart")
+    lines = vendors.read_barchart_files(spark, f"{path}/barchart").withColumn("file_name", F.lit("aaa_historical-data-01"))
+    assert [(row.symbol, row.close) for row in vendors.ingest_barchart(lines, "aaa").collect()] == [("AAA", 1.5)]
+
+
 def test_replayed_fetches_add_nothing(spark):
     folder, root = new_run_dir(spark, "fetch-test"), new_run_dir(spark, "fetch-test")
     body = "timestamp,open,high,low,close,volume\n" + "".join(f"{minute(i)},1,1,1,1,5\n" for i in (3, 2, 1, 0))
@@ -115,6 +134,16 @@ def test_models_beat_their_bars(spark, sf001):
         assert (found.label == found.predicted).groupby(found.label).mean().mean() > 0.5
 
 
+def test_stopped_search_resumes(spark, sf001):
+    """Logged trials keep their time; only the missing ones run."""
+    log = f"{new_run_dir(spark, 'tuning-test')}/log"
+    first = {row.trial: row.seconds for row in models.tune_hyperparameters(spark, sf001, budget=2, log_path=log).collect()}
+    rows = models.tune_hyperparameters(spark, sf001, budget=3, log_path=log).collect()
+    assert len(rows) == 3 and sum(row.best for row in rows) == 1
+    assert {row.trial: row.seconds for row in rows if row.trial in first} == first
+    assert min(rows, key=lambda row: (row.loss, int(row.trial))).best
+
+
 def test_roc_of_a_worked_example(spark):
     rows = [(1, "none", 0.9), (1, "long", 0.8), (1, "none", 0.7), (1, "long", 0.1)]
     attached = spark.createDataFrame([(m, lab, s, 1, None) for m, lab, s in rows], "model_id int, label string, none_score double, sides int, short_score double")
