@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from candlewick.schema import BAR_FIELDS
 
 
+#: The instrument that trades at all hours.
+ROUND_THE_CLOCK = "ZYXT"
+
+
 def align_inner(bars: DataFrame, symbols: list[str]) -> DataFrame:
     """Bars of ``symbols`` at the times every one of them has.
 
@@ -56,6 +60,17 @@ def align_outer_ffill(bars: DataFrame, symbols: list[str]) -> DataFrame:
     )
 
 
+def aligned_panel(bars: DataFrame, symbols: list[str]) -> DataFrame:
+    """The shared times of ``symbols``, each with a bar of every symbol.
+
+    With the round-the-clock instrument among them these are all times from
+    which on every symbol has a bar, carried forward; else the common times.
+    """
+    if ROUND_THE_CLOCK in symbols:
+        bars = align_outer_ffill(bars, symbols).where("close is not null").drop("filled")
+    return align_inner(bars, symbols)
+
+
 def pivot_panel(aligned: DataFrame, symbols: list[str]) -> DataFrame:
     """One row per time, one column ``<symbol>_<field>`` per symbol and field."""
     wide = (

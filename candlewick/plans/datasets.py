@@ -13,10 +13,6 @@ from candlewick.schema import BAR_FIELDS
 from candlewick.session import stored
 
 
-#: The instrument that trades at all hours.
-ROUND_THE_CLOCK = "ZYXT"
-
-
 def no_values() -> Column:
     return F.array().cast("array<double>")
 
@@ -187,12 +183,7 @@ def panel_examples(
     """
     targets = sorted(set(targets or ["NQZI", "ZYXT"]))
     symbols = sorted({*targets, *(inputs or ["NQZI", "VLTZ", "ZYXT"])})
-    bars = clean_bars(spark, folder, interval)
-    if ROUND_THE_CLOCK in symbols:
-        filled = align.align_outer_ffill(bars, symbols).where("close is not null")
-        panel = align.align_inner(filled.drop("filled"), symbols)
-    else:
-        panel = align.align_inner(bars, symbols)
+    panel = align.aligned_panel(clean_bars(spark, folder, interval), symbols)
     has_volume = F.max(F.col("volume").isNotNull()).over(Window.partitionBy("symbol"))
     best = horizon.forward_max_return(panel, h).select("symbol", "ts", F.col("max_return").alias("best"))
     lagged = horizon.lag_features(panel, interval, lags)

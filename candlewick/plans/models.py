@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.models import train
-from candlewick.models.examples import class_examples, fit_scaler, raw_windows, regression_examples, scaled_features
+from candlewick.models import specifications, train
+from candlewick.models.examples import class_examples, fit_scaler, regression_examples, scaled_features
 from candlewick.operators import registry as reg
+from candlewick.operators.align import aligned_panel
 from candlewick.plans.bars import clean_bars
-from candlewick.session import new_run_dir
+from candlewick.session import new_run_dir, stored
 from candlewick.sources.tables import read_table
 
 
@@ -107,21 +109,60 @@ def score_batch(spark: SparkSession, folder: str, spec: reg.ModelSpec | None = N
     return scored.select(F.lit(model_id).alias("model_id"), "symbol", "ts", "label", "predicted", "scores")
 
 
-def recommend_latest(spark: SparkSession, folder: str, target: str = "ZYXT") -> DataFrame:
-    """Score each target's newest sequence with the matching model and state one recommendation."""
-    spec, _, registry_path, scaler_path = fit_and_register_classifier(spark, folder, target)
-    _, model_path = reg.find_model(spark.read.parquet(registry_path), spec)
-    model = LogisticRegressionModel.load(model_path)
-    windows = raw_windows(clean_bars(spark, folder), target, 8)
-    newest = windows.orderBy(F.desc("ts")).limit(1)
-    classes = _classes(spec.sell_threshold)
-    scored = train.class_scores(model, scaled_features(newest, spark.read.parquet(scaler_path)), classes)
-    top = F.array_max("scores")
-    none_wins = F.element_at("scores", -1) == top
-    return scored.select(
-        "symbol", "ts", "scores",
-        F.when(none_wins, F.lit("none")).otherwise(F.col("predicted")).alias("side"),
-        F.when(none_wins, F.lit("no position")).otherwise(F.concat(F.lit("go "), F.col("predicted"), F.lit(" "), F.col("symbol"))).alias("recommendation"),
+def train_specifications(
+    spark: SparkSession, folder: str, spec_ids: list[int] | None = None, root: str | None = None
+) -> DataFrame:
+    """Train, save and register a model for every registered specification, then score every bar.
+
+    With ``spec_ids`` only these are trained.  Scores come from the saved model
+    that the registry holds for the specification.
+    """
+    root = root or new_run_dir(spark, "specifications")
+    registry = read_table(spark, folder, "model_registry")
+    holders = reg.register_best_model(registry).select("spec_id")
+    specs = registry.join(holders, F.col("model_id") == F.col("spec_id"), "left_semi").orderBy("model_id").collect()
+    results, registered = [], []
+    for spec in specs:
+        if spec_ids and spec.model_id not in spec_ids:
+            continue
+        bars = clean_bars(spark, folder, spec.hindsight_interval)
+        panel = aligned_panel(bars, sorted({*spec.targets, *spec.inputs}))
+        rows = stored(specifications.panel_rows(panel, spec), "panel-rows")
+        if rows.where(F.col("split") == "training").isEmpty():
+            continue
+        positions = len(set(spec.targets)) * (1 if spec.sell_threshold is None else 2) + 1
+        path = f"{root}/models/{spec.model_id}"
+        specifications.fit_positions(rows, positions, path)
+        scored = specifications.score_positions(rows, positions, path)
+        own = spec.asDict() | {"model_path": path, "validation_accuracy": specifications.accuracy(scored)}
+        registered.append(own)
+        results.append(scored.select(F.lit(spec.model_id).alias("spec_id"), "ts", "split", "y", "scores"))
+    if not results:
+        return spark.createDataFrame([], "spec_id int, ts timestamp_ntz, split string, y array<int>, scores array<double>")
+    new = spark.createDataFrame(registered, registry.schema).withColumn("registered_at", F.localtimestamp())
+    reg.register_best_model(new).write.mode("overwrite").parquet(f"{root}/registry")
+    return reduce(DataFrame.unionByName, results)
+
+
+def recommend_latest(spark: SparkSession, folder: str, spec_ids: list[int] | None = None) -> DataFrame:
+    """One recommendation per specification, across all its targets, from its newest bars.
+
+    No position is recommended if none scores as high as the best; else the
+    first symbol and side with the best score.
+    """
+    newest = train_specifications(spark, folder, spec_ids).groupBy("spec_id").agg(
+        F.max("ts").alias("ts"), F.max_by("scores", "ts").alias("scores")
+    )
+    models = read_table(spark, folder, "model_registry").select(
+        F.col("model_id").alias("spec_id"), F.array_sort(F.array_distinct("targets")).alias("targets"),
+        F.when(F.col("sell_threshold").isNull(), 1).otherwise(2).alias("sides"),
+    )
+    best = F.array_position("scores", F.array_max("scores")).cast("int") - 1
+    none = F.element_at("scores", -1) == F.array_max("scores")
+    return newest.join(models, "spec_id").select(
+        "spec_id", "ts", "scores",
+        F.when(~none, F.get("targets", F.floor(best / F.col("sides")).cast("int"))).alias("symbol"),
+        F.when(none, "none").when(best % F.col("sides") == 0, "long").otherwise("short").alias("side"),
     )
 
 

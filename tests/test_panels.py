@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from candlewick.plans import datasets, signals, sources
+from candlewick.plans import datasets, models, signals, sources
 from candlewick.session import new_run_dir
 from candlewick.sources.tables import read_table
 
@@ -43,3 +43,21 @@ def test_second_refresh_changes_nothing(spark, sf001):
     assert spark.read.parquet(f"{root}/bars").count() == sum(row.rows for row in first)
     assert spark.read.parquet(f"{root}/sync_log").count() == logged == sum(row.gaps for row in first)
     assert all(row.rows - row.backfilled - row.appended <= row.stored for row in first)
+
+
+def test_a_registered_specification_is_trained_and_recommended(spark, sf001):
+    """VLTZ over three hours, with a short side; its training scores must order signals better than chance."""
+    rows = [row for row in models.train_specifications(spark, sf001, [8]).collect()]
+    assert {row.spec_id for row in rows} == {8} and {row.split for row in rows} == {"training", "validation", "test", None}
+    assert all(len(row.scores) == 3 and 0 <= min(row.scores) <= max(row.scores) <= 1 for row in rows)
+    assert all((row.y is None) == (row.split is None) for row in rows)
+    training = [row for row in rows if row.split == "training"]
+    for position in range(3):
+        ones = [row.scores[position] for row in training if row.y[position]]
+        others = [row.scores[position] for row in training if not row.y[position]]
+        if ones and others:
+            wins = sum((one > other) + (one == other) / 2 for one in ones for other in others)
+            assert wins / len(ones) / len(others) > 0.5
+    newest = models.recommend_latest(spark, sf001, [8]).first()
+    assert newest.ts == max(row.ts for row in rows) and newest.side in ("long", "short", "none")
+    assert (newest.symbol is None) == (newest.side == "none")
