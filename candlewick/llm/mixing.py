@@ -21,6 +21,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Rank ranges per source, so that no task sorts a whole source.
 RANGES = 1024
 
+#: Rows up to which a table of sources goes to every task, so that a large source needn't go to one.
+FEW_ROWS = 100_000
+
 #: Times that the words still missing are offered to documents short enough.
 OFFERS = 4
 
@@ -68,10 +71,16 @@ def odds(chance: Column) -> Column:
     return chance / (1 - chance)
 
 
-def running_words(docs: DataFrame) -> DataFrame:
+def for_all_tasks(table: DataFrame, rows: int) -> DataFrame:
+    """``table``, broadcast if it has few rows; otherwise Spark joins it by key and splits large keys."""
+    return F.broadcast(table) if rows <= FEW_ROWS else table
+
+
+def running_words(docs: DataFrame, sources: int) -> DataFrame:
     """Add ``words_before``: the words of the source's better ranked rows.
 
     Rows are summed within narrow ranges of rank, and ranges by their totals.
+    They are dealt out by range, as a source may hold a third of all rows.
     """
     key = ["source", "range"]
     within = Window.partitionBy(*key).orderBy("rank", "doc_key", "row_key").rowsBetween(Window.unboundedPreceding, -1)
@@ -80,21 +89,22 @@ def running_words(docs: DataFrame) -> DataFrame:
     totals = totals.select(*key, F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("base"))
     same = [F.col(f"a.{name}").eqNullSafe(F.col(f"b.{name}")) for name in key]
     return (
-        docs.withColumn("inner", F.coalesce(F.sum("size").over(within), F.lit(0)))
+        docs.repartition(*key)
+        .withColumn("inner", F.coalesce(F.sum("size").over(within), F.lit(0)))
         .alias("a")
-        .join(totals.alias("b"), same)
+        .join(for_all_tasks(totals, sources * RANGES).alias("b"), same)
         .select("a.*", (F.col("inner") + F.col("base")).alias("words_before"))
         .drop("inner")
     )
 
 
-def with_missing(ranked: DataFrame) -> DataFrame:
+def with_missing(ranked: DataFrame, sources: int) -> DataFrame:
     """Add ``missing``: the words that the source's target still lacks."""
     used = ranked.filter("taken").groupBy("source").agg(F.sum("size").alias("used"))
     missing = F.col("target") - F.col("certain") * F.col("source_size") - F.coalesce("used", F.lit(0))
     return (
         ranked.alias("a")
-        .join(used.alias("b"), F.col("a.source").eqNullSafe(F.col("b.source")), "left")
+        .join(for_all_tasks(used, sources).alias("b"), F.col("a.source").eqNullSafe(F.col("b.source")), "left")
         .select("a.*", missing.alias("missing"))
     )
 
@@ -120,11 +130,12 @@ def mix_sources(docs: DataFrame, weights: list[float], most_copies: float = 3.0,
     sized = stored(sized, "mix-sizes")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = stored(source_targets(sizes, weights, most_copies), "mix-targets")
+    sources = targets.count()
     copies = F.coalesce(F.col("target") / F.when(F.col("source_size") > 0, F.col("source_size")), F.lit(0.0))
     chance = (F.pmod(F.xxhash64("doc_key", F.lit("order")), F.lit(1 << 40)) + 0.5) / float(1 << 40)
     ranked = (
         sized.alias("a")
-        .join(targets.alias("b"), F.col("a.source").eqNullSafe(F.col("b.source")))
+        .join(for_all_tasks(targets, sources).alias("b"), F.col("a.source").eqNullSafe(F.col("b.source")))
         .select("a.*", "source_size", "target", copies.alias("ratio"))
         .withColumn("certain", F.floor("ratio"))
         .withColumn("part", F.col("ratio") - F.col("certain"))
@@ -133,12 +144,12 @@ def mix_sources(docs: DataFrame, weights: list[float], most_copies: float = 3.0,
         .withColumn("taken", F.lit(False))
     )
     for _ in range(OFFERS):
-        open_ = with_missing(ranked)
+        open_ = with_missing(ranked, sources)
         fits = ~F.col("taken") & (F.col("size") > 0) & (F.col("size") <= F.col("missing"))
-        offered = running_words(open_.filter(fits))
+        offered = running_words(open_.filter(fits), sources)
         offered = offered.withColumn("taken", F.col("words_before") + F.col("size") <= F.col("missing"))
         ranked = stored(offered.drop("words_before").unionByName(open_.filter(~fits)).drop("missing"), "mix-ranks")
-    nearer = with_missing(ranked).filter("not taken and size > 0 and size < 2 * missing")
+    nearer = with_missing(ranked, sources).filter("not taken and size > 0 and size < 2 * missing")
     nearest = F.min_by("row_key", F.struct(F.abs(F.col("size") - F.col("missing")), "rank", "doc_key", "row_key"))
     last = nearer.groupBy("source").agg(nearest.alias("row_key")).select("row_key", F.lit(True).alias("last"))
     ranked = ranked.join(last, "row_key", "left").withColumn("taken", F.col("taken") | F.coalesce("last", F.lit(False)))
