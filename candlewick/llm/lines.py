@@ -1,151 +1,151 @@
 """Removal of line blocks that repeat anywhere in the corpus.
 
-Texts are cut into chunks of lines where a rolling hash over the line hashes
-is lowest.  A boundary thus depends on the lines around it only, and a
-block copied to another place is cut alike there, whatever stands before it.
-Of the chunks that are equal byte for byte, the one in the lowest document
-stays; the others are removed.
+A block of lines is a copy if each pair of neighbouring lines in it occurs at
+an earlier place.  So texts are compared pair by pair, over all documents: a
+block is found whatever stands around it, and however short it is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.llm.quality import LINE_KEYS
-from candlewick.llm.words import SPACES, gram_hashes, keys, mix, run_hashes, slices, text_bytes
+from candlewick.llm.stretches import covered
+from candlewick.llm.words import SPACES, row_sums, slices, text_bytes
+from candlewick.session import stored
 
-#: Lines in one rolling hash.
-ROLLING_LINES = 2
+#: Bytes of a pair's digest; different pairs never share one in practice.
+DIGEST_BYTES = 16
 
 
-def line_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """First byte of every line of every text that isn't empty."""
+@dataclass
+class Lines:
+    """The lines of many texts: bounds in ``data`` (with line breaks), and each text's range of lines."""
+
+    data: np.ndarray
+    bounds: np.ndarray
+    first: np.ndarray
+
+
+def line_table(texts: pa.Array) -> Lines:
+    """Find all lines of a text column; null and empty texts have none."""
+    data, bounds = text_bytes(texts)
     starts = np.union1d(bounds[:-1], np.flatnonzero(data == 0x0A) + 1)
-    return starts[starts < len(data)]
+    starts = starts[starts < len(data)]
+    return Lines(data, np.append(starts, len(data)), np.searchsorted(starts, bounds))
 
 
-def chunk_starts(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Which lines begin a chunk, from the line hashes and the row of each line.
+def line_pairs(lines: Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """All neighbouring lines with words: their row, range of lines in it, and digest.
 
-    A chunk ends where the rolling hash is lower than one line before and
-    after, so it has two lines at least, and about three on average.
-    """
-    inside = np.zeros(len(hashes), bool)
-    inside[ROLLING_LINES - 1 :] = rows[ROLLING_LINES - 1 :] == rows[: len(rows) - ROLLING_LINES + 1]
-    rolling = np.full(len(hashes) + 2, np.iinfo(np.uint64).max, np.uint64)
-    rolling[ROLLING_LINES : len(hashes) + 1] = gram_hashes(hashes, ROLLING_LINES)
-    rolling[1:-1][~inside] = np.iinfo(np.uint64).max
-    ends = (rolling[1:-1] < rolling[:-2]) & (rolling[1:-1] < rolling[2:])
-    starts = np.ones(len(hashes), bool)
-    starts[1:] = ends[:-1] | (rows[1:] != rows[:-1])
-    return starts
-
-
-def cut_chunks(part: pa.RecordBatch) -> dict[str, pa.Array | np.ndarray]:
-    """All chunks of a batch (text, row_key, doc_id): their row, number, lines, place and text.
-
-    ``place`` is the chunk's hash if it may repeat elsewhere.  Chunks with
-    fewer than two lines with words can't be removed, and copies of a chunk in
-    a lower document of the same batch go at once; both get places of their
-    own, so that they spread evenly.
+    Empty lines between the two count as part of the pair.  Those after it are
+    in its range, but not in its digest, and neither is the last line break.
     """
-    data, bounds = text_bytes(part.column("text"))
-    starts = line_starts(data, bounds)
-    rows = np.searchsorted(bounds, starts, "right") - 1
-    hashes = run_hashes(data, starts, LINE_KEYS)
-    begins = np.flatnonzero(chunk_starts(hashes, rows)) if len(starts) else np.zeros(0, np.int64)
-    row = rows[begins]
-    lines = np.diff(np.append(begins, len(starts)))
-    visible = np.append(0, np.cumsum(~SPACES[data]))
-    filled = np.diff(visible[np.append(starts, len(data))]) > 0
-    filled = np.diff(np.append(0, np.cumsum(filled))[np.append(begins, len(starts))])
-    begin = starts[begins]
-    end = np.append(begin[1:], len(data))
-    last = np.ones(len(row), bool)
-    last[:-1] = row[1:] != row[:-1]
-    end = np.where(last, bounds[row + 1], end - 1)
-    texts = [data[a:b].tobytes() for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
-
-    ids = part.column("doc_id").to_numpy(zero_copy_only=False)[row]
-    order = np.lexsort((begin, ids)) if not part.column("doc_id").null_count else np.arange(len(row))
-    removed, seen = np.zeros(len(row), bool), set()
-    for i in order[filled[order] > 1].tolist():
-        if texts[i] in seen:
-            removed[i] = True
-        seen.add(texts[i])
-    row_keys = part.column("row_key").to_numpy()[row]
-    number = np.arange(len(row)) - np.searchsorted(row, row)
-    own = mix(row_keys.astype(np.uint64) + number.astype(np.uint64))
-    contested = ~removed & (filled > 1)
-    sums = own
-    if len(begins):
-        place = np.arange(len(hashes)) - np.repeat(begins, lines)
-        sums = mix(np.add.reduceat(hashes * keys(int(lines.max()), seed=6)[place], begins))
+    visible = np.append(0, np.cumsum(~SPACES[lines.data]))[lines.bounds]
+    filled = np.flatnonzero(np.diff(visible) > 0)
+    rows = np.searchsorted(lines.first, filled, "right") - 1
+    after = np.minimum(np.append(filled[1:], len(lines.bounds) - 1), lines.first[rows + 1])
+    pairs = np.flatnonzero(rows[1:] == rows[:-1])
+    ends = lines.bounds[filled[pairs + 1] + 1]
+    ends = ends - (lines.data[ends - 1] == 0x0A)
+    text = memoryview(lines.data.tobytes())
+    places = zip(lines.bounds[filled[pairs]].tolist(), ends.tolist(), strict=True)
+    digests = [blake2b(text[begin:end], digest_size=DIGEST_BYTES).digest() for begin, end in places]
+    rows = rows[pairs]
+    return rows, filled[pairs] - lines.first[rows], after[pairs + 1] - lines.first[rows], digests
+
+
+def pairs_by_digest(part: pa.RecordBatch) -> pa.RecordBatch:
+    """Each distinct pair of a batch (doc_id, row_key, text) once, with all its places, the lowest first."""
+    rows, begins, ends, digests = line_pairs(line_table(part.column("text")))
+    by_id = [("doc_id", "ascending"), ("row_key", "ascending")]
+    rank = np.argsort(pc.sort_indices(part.select(["doc_id", "row_key"]), sort_keys=by_id, null_placement="at_end").to_numpy())
+    row_keys = part.column("row_key").to_numpy()[rows]
+    known = list(zip(rows.tolist(), row_keys.tolist(), begins.tolist(), ends.tolist(), strict=True))
+    found: dict[bytes, list[dict]] = {}
+    lowest = []
+    for i in np.lexsort((begins, rank[rows])).tolist():
+        row, row_key, begin, end = known[i]
+        places = found.setdefault(digests[i], [])
+        if not places:
+            lowest.append(row)
+        places.append({"row_key": row_key, "begin": begin, "end": end})
+    place = pa.struct({"row_key": pa.int64(), "begin": pa.int32(), "end": pa.int32()})
+    columns = [
+        pa.array(list(found), pa.binary()),
+        part.column("doc_id").take(pa.array(lowest, pa.int64())),
+        pa.array(list(found.values()), pa.list_(place)),
+    ]
+    return pa.RecordBatch.from_arrays(columns, names=["digest", "doc_id", "places"])
+
+
+def without_lines(texts: pa.Array, ranges: pa.Array) -> dict[str, pa.Array]:
+    """The texts without the lines in their ranges, with counts; a last line ends as the text did."""
+    lines = line_table(texts)
+    gone = covered(ranges, lines.first)
+    sizes = np.where(gone, 0, np.diff(lines.bounds))
+    kept = lines.data[np.repeat(~gone, np.diff(lines.bounds))].tobytes()
+    bounds = np.append(0, np.cumsum(sizes))[lines.first]
+    counts = np.diff(lines.first)
+    cut = np.zeros(len(counts), bool)
+    last = lines.first[1:][counts > 0] - 1
+    cut[counts > 0] = gone[last] & (lines.data[lines.bounds[last + 1] - 1] != 0x0A)
+    ends = np.maximum(bounds[:-1], bounds[1:] - cut)
+    left = [kept[begin:end] for begin, end in zip(bounds[:-1].tolist(), ends.tolist(), strict=True)]
+    nulls = texts.is_null().to_pylist()
     return {
-        "row": row,
-        "number": number,
-        "lines": lines,
-        "removed": removed,
-        "contested": contested,
-        "place": np.where(contested, sums, own).view(np.int64),
-        "chunk": pa.array([None if gone else text for gone, text in zip(removed.tolist(), texts, strict=True)], pa.binary()),
+        "text": pa.array([None if null else x.decode() for x, null in zip(left, nulls, strict=True)], pa.string()),
+        "n_lines": pa.array(counts.astype(np.int64)),
+        "n_removed": pa.array(row_sums(gone, lines.first).astype(np.int64)),
     }
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) with repeated line blocks taken out of ``text``.
 
-    Adds ``n_lines`` and ``n_removed`` (lines).  Only blocks of two lines with
-    words or more are removed; the copy in the lowest doc_id stays, in it the
-    first.  A text may become empty; its row stays.  Null and empty texts are
-    left alone, all other columns are kept, and repeated rows count as
-    documents of their own.  ``docs`` should come from files, as rows are told
-    apart by their place in the input.
+    Adds ``n_lines`` and ``n_removed`` (lines).  A line is removed if it and a
+    neighbouring line, both with words, also stand together at an earlier
+    place: in a lower doc_id, or before in the same text.  All pairs are judged
+    on the input, and every removed line stays at its earliest such place.
+    Empty lines within a removed block and right after it go, too.
+
+    A text may become empty; its row stays.  Null and empty texts are left
+    alone, all other columns are kept, and repeated rows count as documents of
+    their own.
     """
     docs = docs.drop("n_lines", "n_removed")
-    others = [name for name in docs.columns if name != "text"]
-    kept = F.struct(*[F.col(f"`{name}`") for name in others]).alias("others")
-    rows = docs.select("doc_id", "text", kept, F.monotonically_increasing_id().alias("row_key"))
-    fields = {name: rows.schema[name].dataType.simpleString() for name in ("doc_id", "others")}
+    others = [field for field in docs.schema if field.name != "text"]
+    kept = F.struct(*[F.col(f"`{field.name}`") for field in others]).alias("others")
+    rows = stored(docs.select("doc_id", "text", kept, F.monotonically_increasing_id().alias("row_key")), "line-rows")
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(pairs_by_digest, slices(batch, "text"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                found = cut_chunks(part)
-                row = pa.array(found["row"])
-                columns = [part.column(name).take(row) for name in ("row_key", "doc_id", "others")]
-                columns += [pa.array(found[name]) for name in ("number", "lines", "removed", "contested", "place")]
-                yield pa.RecordBatch.from_arrays([*columns, found["chunk"].cast(pa.string())], names=names)
-                empty = np.setdiff1d(np.arange(part.num_rows), found["row"])
-                if len(empty):
-                    row = pa.array(empty)
-                    columns = [part.column(name).take(row) for name in ("row_key", "doc_id", "others")]
-                    zeros, no = pa.array(np.zeros(len(empty), np.int64)), pa.array(np.zeros(len(empty), bool))
-                    columns += [zeros, zeros, no, no, columns[0], part.column("text").take(row).cast(pa.string())]
-                    yield pa.RecordBatch.from_arrays(columns, names=names)
-
-    names = ["row_key", "doc_id", "others", "number", "lines", "removed", "contested", "place", "chunk"]
-    chunks = rows.mapInArrow(
-        run,
-        f"row_key long, doc_id {fields['doc_id']}, others {fields['others']}, number long, lines long,"
-        " removed boolean, contested boolean, place long, chunk string",
-    )
-    equal = Window.partitionBy("place", "chunk").orderBy(F.col("doc_id").asc_nulls_last(), "row_key", "number")
-    removed = F.col("removed") | (F.col("contested") & (F.row_number().over(equal) > 1))
-    judged = chunks.withColumn("removed", removed).withColumn("chunk", F.when(~F.col("removed"), F.col("chunk")))
-    whole = judged.groupBy("row_key").agg(
-        F.first("others").alias("others"),
-        F.sort_array(F.collect_list(F.struct("number", "removed", "chunk"))).alias("chunks"),
-        F.sum("lines").alias("n_lines"),
-        F.sum(F.when(F.col("removed"), F.col("lines")).otherwise(0)).alias("n_removed"),
-    )
-    left = F.filter("chunks", lambda chunk: ~chunk["removed"])
-    text = F.array_join(F.transform(left, lambda chunk: chunk["chunk"]), "\n")
-    is_null = (F.col("n_lines") == 0) & F.col("chunks")[0]["chunk"].isNull()
-    columns = [F.when(~is_null, text).alias("text") if name == "text" else F.col(f"others.`{name}`") for name in docs.columns]
-    return whole.select(*columns, "n_lines", "n_removed")
+                new = without_lines(part.column("text"), part.column("ranges"))
+                old = part.column("others").flatten()
+                yield pa.RecordBatch.from_arrays([*old, *new.values()], names=[*(x.name for x in others), *new])
+
+    place = "array<struct<row_key: long, begin: int, end: int>>"
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    found = rows.select("doc_id", "row_key", "text").mapInArrow(pairs, f"digest binary, doc_id {id_type}, places {place}")
+    lowest = F.col("places")[0]
+    equal = Window.partitionBy("digest").orderBy(F.col("doc_id").asc_nulls_last(), lowest["row_key"], lowest["begin"])
+    later = found.withColumn("from", F.when(F.row_number().over(equal) > 1, 1).otherwise(2))
+    later = later.select(F.explode(F.slice("places", F.col("from"), F.size("places"))).alias("place"))
+    ranges = later.groupBy("place.row_key").agg(F.collect_list(F.struct("place.begin", "place.end")).alias("ranges"))
+
+    fields = "".join(f"`{field.name}` {field.dataType.simpleString()}, " for field in others)
+    judged = rows.drop("doc_id").join(ranges, "row_key", "left").select("text", "others", "ranges")
+    cleaned = judged.mapInArrow(clean, f"{fields}text string, n_lines long, n_removed long")
+    return cleaned.select(*docs.columns, "n_lines", "n_removed")

@@ -74,6 +74,22 @@ def test_line_blocks(documents, corpus):
             assert row.n_lines == len(texts[row.doc_id].removesuffix("\n").split("\n"))
 
 
+def test_short_line_blocks_in_different_texts(spark):
+    """Made-up texts that share blocks of two to five lines, in the middle and at the end."""
+    rng = random.Random(8)
+    blocks = [[f"shared {i} line {j}" for j in range(2 + i % 4)] for i in range(60)]
+    rows, want = [], {}
+    for i, block in enumerate(blocks):
+        for copy in range(3):
+            before, after = ([f"own {i} {copy} {side} {j}" for j in range(rng.randrange(1, 6))] for side in "ab")
+            after = after if copy != 1 else []
+            end = "\n" * (i % 2)
+            rows.append((3 * i + copy, "\n".join(before + block + after) + end))
+            want[3 * i + copy] = "\n".join(before + block * (copy == 0) + after) + end, len(block) * (copy > 0)
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    assert {row.doc_id: (row.text, row.n_removed) for row in found} == want
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_bytes, remove_repeated_lines])
 def test_odd_tables(spark, remove):
     schema = "doc_id long, text string, n_removed int, ranges string"
