@@ -90,6 +90,12 @@ def test_short_line_blocks_in_different_texts(spark):
     assert {row.doc_id: (row.text, row.n_removed) for row in found} == want
 
 
+def test_final_line_break_and_empty_lines(spark):
+    rows = [(1, "a\n\nb\n\nown"), (2, "first\na\n\nb\n"), (3, "a\n\nb\n\nlast"), (None, "a\nb"), (4, "a\n\nb")]
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.doc_id: row.text for row in found} == {1: rows[0][1], 2: "first\n", 3: "last", None: "a\nb", 4: ""}
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_bytes, remove_repeated_lines])
 def test_odd_tables(spark, remove):
     schema = "doc_id long, text string, n_removed int, ranges string"
