@@ -1,55 +1,73 @@
 """SMOTE oversampling (Chawla et al., 2002) without comparing every pair of examples.
 
-Candidate neighbours of each minority example are the examples next to it
-along a few seeded random projections (a window of ``reach`` rows on each
-side, per symbol).  Exact distances then rank the candidates, and the
-``k`` nearest become the partner pool.  Work is ``O(n * projections *
-reach)`` per symbol instead of ``O(n^2)``.
+The minority examples of a symbol are sorted along the direction in which they
+spread most.  Each is compared with those next to it, then with those farther
+away, until the distance along that direction alone exceeds the ``k``-th
+smallest distance found.  No example beyond can be nearer, so the ``k`` nearest
+are exact for series of any length.
 """
 
 from __future__ import annotations
 
-import random
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _unit_vectors(dim: int, count: int, seed: int) -> list[list[float]]:
-    rng = random.Random(seed)
-    out = []
-    for _ in range(count):
-        v = [rng.gauss(0.0, 1.0) for _ in range(dim)]
-        norm = sum(x * x for x in v) ** 0.5
-        out.append([x / norm for x in v])
-    return out
+def nearest_points(points: np.ndarray, k: int) -> np.ndarray:
+    """Row numbers of the ``k`` nearest other rows of each row, nearest first (all others if there are fewer)."""
+    size = len(points)
+    k = min(k, size - 1)
+    if k < 1:
+        return np.zeros((size, 0), np.int64)
+    centred = points - points.mean(axis=0)
+    along = centred @ np.linalg.eigh(centred.T @ centred)[1][:, -1]
+    order = np.argsort(along, kind="stable")
+    points, along = points[order], along[order]
+    rounding = 1e-12 * np.abs(along).max()
+    found, least = np.zeros((size, k), np.int64), np.full((size, k), np.inf)
+    bound = np.full(size, np.inf)
+    searching = {-1: np.arange(size), 1: np.arange(size)}
+    for step in range(1, size):
+        for side, rows in searching.items():
+            rows = rows[(rows + side * step >= 0) & (rows + side * step < size)]
+            gap = np.abs(along[rows + side * step] - along[rows]) - rounding
+            rows = rows[(bound[rows] > 0) & (gap <= np.sqrt(bound[rows]))]
+            searching[side] = rows
+            distance = ((points[rows + side * step] - points[rows]) ** 2).sum(axis=1)
+            nearer = distance < bound[rows]
+            rows, distance = rows[nearer], distance[nearer]
+            slot = least[rows].argmax(axis=1)
+            least[rows, slot], found[rows, slot] = distance, rows + side * step
+            bound[rows] = least[rows].max(axis=1)
+        if not any(map(len, searching.values())):
+            break
+    found = order[found]
+    nearest = np.empty_like(found)
+    nearest[order] = np.take_along_axis(found, np.lexsort((found, least), axis=-1), axis=1)
+    return nearest
 
 
-def nearest_minority(minority: DataFrame, k: int = 5, projections: int = 8, reach: int = 24,
-                     dim: int = 5, seed: int = 42) -> DataFrame:
-    """Up to ``k`` nearest other minority examples of each example: ``(symbol, ts, nb_rank, nb_ts, nb_v)``."""
-    cands = []
-    for j, r in enumerate(_unit_vectors(dim, projections, seed)):
-        proj = F.aggregate(
-            F.zip_with("v", F.array(*[F.lit(x) for x in r[:dim]]), lambda a, b: a * F.coalesce(b, F.lit(0.0))),
-            F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)),
-        )
-        w = Window.partitionBy("symbol").orderBy(proj, "ts").rowsBetween(-reach, reach)
-        cands.append(minority.select(
-            "symbol", "ts", "v", F.collect_list(F.struct(F.col("ts").alias("c_ts"), F.col("v").alias("c_v"))).over(w).alias("_c")
-        ))
-    union = cands[0]
-    for c in cands[1:]:
-        union = union.unionByName(c)
-    pairs = union.select("symbol", "ts", "v", F.explode("_c").alias("_c")).where(F.col("_c.c_ts") != F.col("ts"))
-    pairs = pairs.select("symbol", "ts", "v", F.col("_c.c_ts").alias("nb_ts"), F.col("_c.c_v").alias("nb_v")).dropDuplicates(
-        ["symbol", "ts", "nb_ts"]
-    )
-    dist = F.aggregate(F.zip_with("v", "nb_v", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x)
-    ranked = pairs.withColumn("_d", dist).withColumn(
-        "nb_rank", F.row_number().over(Window.partitionBy("symbol", "ts").orderBy("_d", "nb_ts"))
-    )
-    return ranked.where(F.col("nb_rank") <= k).select("symbol", "ts", "nb_rank", "nb_ts", "nb_v")
+def nearest_minority(minority: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` nearest other minority examples of each example: ``(symbol, ts, nb_rank, nb_ts, nb_v)``.
+
+    One task holds the examples of a symbol, whose number the calendar bounds.
+    """
+
+    def search(group: pa.Table) -> pa.Table:
+        group = group.sort_by("ts").combine_chunks()
+        values = group.column("v").combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        nearest = nearest_points(values.reshape(group.num_rows, -1), k)
+        own = group.take(pa.array(np.repeat(np.arange(len(nearest)), nearest.shape[1])))
+        other = group.take(pa.array(nearest.ravel()))
+        rank = pa.array(np.tile(np.arange(1, nearest.shape[1] + 1, dtype=np.int32), len(nearest)))
+        columns = [own.column("symbol"), own.column("ts"), rank, other.column("ts"), other.column("v")]
+        return pa.table(columns, names=["symbol", "ts", "nb_rank", "nb_ts", "nb_v"])
+
+    kind = {field.name: field.dataType.simpleString() for field in minority.schema}
+    schema = f"symbol {kind['symbol']}, ts {kind['ts']}, nb_rank int, nb_ts {kind['ts']}, nb_v {kind['v']}"
+    return minority.select("symbol", "ts", "v").groupBy("symbol").applyInArrow(search, schema)
 
 
 def smote(examples: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
@@ -74,7 +92,7 @@ def smote(examples: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
     ).where((F.col("_m") >= 2) & (F.col("_need") > 0))
     minority = examples.join(sized, "symbol").where(F.col("label") == F.col("_min_label"))
     minority = minority.withColumn("_idx", F.row_number().over(Window.partitionBy("symbol").orderBy("ts")) - 1)
-    neighbours = nearest_minority(minority.select("symbol", "ts", "v"), k, seed=seed)
+    neighbours = nearest_minority(minority, k)
     pool = neighbours.groupBy("symbol", "ts").agg(F.count(F.lit(1)).alias("_k"))
     jobs = sized.select("symbol", "_m", "_min_label", F.explode(F.sequence(F.lit(0), F.col("_need") - 1)).alias("j"))
     jobs = jobs.withColumn("_idx", F.col("j") % F.col("_m"))
