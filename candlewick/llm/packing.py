@@ -179,7 +179,7 @@ def pack_documents(
         for part in batches:
             id_kind = part.schema.field("doc_id").type
             for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text"), strict=True):
-                ids = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                ids = encoder.encode(text.as_py() or "")
                 ids = np.append(ids, end_id).astype("<u4")
                 piece = Piece(doc, 0, ids, len(ids))
                 while len(piece.ids) >= window:

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.llm.bpe import decode_tokens, encode_texts
 from candlewick.llm.jaccard import near_duplicates
 from candlewick.llm.lines import remove_repeated_lines
 from candlewick.llm.mixing import mix_sources
@@ -77,3 +78,15 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text figures and the verdict of the quality rules for every document."""
     judged = judge_documents(read_table(spark, folder, "documents").select("doc_id", "text"))
     return judged.drop("text")
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the bytes that they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    tokens = encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), ranks).drop("text")
+    return decode_tokens(tokens, ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
