@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from candlewick.llm.passages import remove_repeated_passages
 from candlewick.llm.quality import judge_documents
 from candlewick.llm.sharding import shard_rows
 from candlewick.llm.suffixes import remove_repeated_bytes
+from candlewick.llm.trie import Trie, number_list_digests
 from candlewick.sources.tables import read_table
 
 #: Weights that sources get in turn, in code point order.
@@ -90,3 +92,13 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def trie_nodes(trie: Trie) -> DataFrame:
+    """All nodes of a conversation trie, with a digest of the numbers of the conversations that end there."""
+    nodes = trie.nodes.withColumnRenamed("saved_words", "saved_tokens")
+    alone = F.when(F.col("n_ends") > 0, F.col("conv_id").cast("string"))
+    plain = nodes.filter("n_ends = 0 or n_convs = 1").withColumn("ends_sha256", F.sha2(F.coalesce(alone, F.lit("")), 256))
+    listed = number_list_digests(trie.ends).withColumnRenamed("node_conv_id", "conv_id")
+    many = nodes.filter("n_ends > 0 and n_convs > 1").join(listed, ["conv_id", "depth"], "left")
+    return plain.unionByName(many.fillna(sha256(b"").hexdigest(), "ends_sha256")).drop("n_ends").withColumn("depth", F.col("depth").cast("long"))
