@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm.bpe import decode_tokens, encode_texts
+from candlewick.llm.divergence import audit_sources
 from candlewick.llm.jaccard import near_duplicates
 from candlewick.llm.lines import remove_repeated_lines
 from candlewick.llm.mixing import mix_sources
@@ -102,3 +103,8 @@ def trie_nodes(trie: Trie) -> DataFrame:
     listed = number_list_digests(trie.ends).withColumnRenamed("node_conv_id", "conv_id")
     many = nodes.filter("n_ends > 0 and n_convs > 1").join(listed, ["conv_id", "depth"], "left")
     return plain.unionByName(many.fillna(sha256(b"").hexdigest(), "ends_sha256")).drop("n_ends").withColumn("depth", F.col("depth").cast("long"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each apart."""
+    return audit_sources(read_table(spark, folder, "documents"))
