@@ -91,5 +91,6 @@ def merge_sketches(rows: DataFrame, sketch: str, by: str) -> DataFrame:
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """Add ``sketch`` to ``docs`` (text); a null text counts as empty, all rows and other columns stay."""
-    hashed = docs.drop("sketch").withColumn("sketch_words", word_hashes(F.col("text")))
-    return hashed.withColumn("sketch", shingle_sketch(F.col("sketch_words"))).drop("sketch_words")
+    whole = F.struct(*docs.drop("sketch").columns).alias("row")
+    hashed = docs.select(whole, word_hashes(F.col("text")).alias("words"))
+    return hashed.select("row", shingle_sketch(F.col("words")).alias("sketch")).select("row.*", "sketch")

@@ -166,7 +166,7 @@ def mix_sources(docs: DataFrame, weights: list[float], most_copies: float = 3.0,
 
 def mixed_documents(docs: DataFrame, weights: list[float], most_copies: float = 3.0, seed: int = 7) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them; equal documents are all taken equally often."""
-    copies = mix_sources(docs, weights, most_copies, seed).groupBy("doc_key").agg(F.max("copies").alias("mix_copies"))
-    keyed = docs.select(document_key(seed).alias("mix_key"), "*")
-    taken = keyed.join(copies.filter("mix_copies > 0"), F.col("mix_key") == F.col("doc_key"))
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int")))).select(*docs.columns)
+    copies = mix_sources(docs, weights, most_copies, seed).groupBy("doc_key").agg(F.max("copies").alias("copies"))
+    whole = F.struct(*docs.columns).alias("row")
+    taken = docs.select(document_key(seed).alias("doc_key"), whole).join(copies.filter("copies > 0"), "doc_key")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")

@@ -26,6 +26,9 @@ ANCHOR_WORDS = 6
 #: Letters are code points from here on, above the surrogates.
 FIRST_LETTER = 0xE000
 
+#: Stands for every word that occurs once, as no repeated passage holds it.
+ONCE = " "
+
 
 class RepeatedPhrases:
     """Finds windows of ``window`` words that occur more than once."""
@@ -50,8 +53,13 @@ class RepeatedPhrases:
 
     def compare(self, groups: list[list[Stretch]]) -> Iterator[tuple[Stretch, list[tuple[int, int]]]]:
         stretches = [x for group in groups for x in group if len(group) > 1 or x.copies > 1]
-        letters: dict[bytes, str] = {}
-        written = ["".join([letters.setdefault(w, chr(FIRST_LETTER + len(letters))) for w in x.text.split(b" ")]) for x in stretches]
+        words = [x.text.split(b" ") for x in stretches]
+        times: Counter[bytes] = Counter()
+        for x, own in zip(stretches, words, strict=True):
+            times.update(own * min(x.copies, 2))
+        recurring = (word for word, n in times.items() if n > 1)
+        letters = {word: chr(FIRST_LETTER + i) for i, word in enumerate(recurring)}
+        written = ["".join([letters.get(word, ONCE) for word in own]) for own in words]
         automaton = self.compiled(written, [x.copies for x in stretches])
         if automaton:
             for stretch, text in zip(stretches, written, strict=True):
@@ -61,12 +69,13 @@ class RepeatedPhrases:
 
     def compiled(self, written: list[str], copies: list[int]) -> ahocorasick.Automaton | None:
         """An automaton of the passages that consist of recurring windows."""
+        parts = [(part, times) for text, times in zip(written, copies, strict=True) for part in text.split(ONCE)]
         counts: Counter[str] = Counter()
-        for text, times in zip(written, copies, strict=True):
+        for text, times in parts:
             for at in range(len(text) - self.window + 1):
                 counts[text[at : at + self.window]] += times
         automaton = ahocorasick.Automaton()
-        for text in written:
+        for text, _ in parts:
             begin = None
             for at in range(len(text) - self.window + 2):
                 recurs = at + self.window <= len(text) and counts[text[at : at + self.window]] > 1

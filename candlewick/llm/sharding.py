@@ -56,18 +56,16 @@ def shard_rows(rows: DataFrame, key: str = "doc_id", shards: int = 16, points: i
     replaced; all others are kept.  An empty table stays empty.
     """
     rows = rows.drop("shard", "slot")
-    cell = F.pmod(F.xxhash64(key), F.lit(CELLS)).cast("int")
-    counts = {row[0]: row[1] for row in rows.groupBy(cell.alias("ring_cell")).count().collect()}
+    own = rows.select(F.struct(*rows.columns).alias("row"), F.col(key).alias("key"), F.xxhash64(*rows.columns).alias("tie"))
+    own = own.withColumn("cell", F.pmod(F.xxhash64("key"), F.lit(CELLS)).cast("int"))
+    counts = {row[0]: row[1] for row in own.groupBy("cell").count().collect()}
     placed = rows.sparkSession.createDataFrame(
-        place_cells(counts, shards, points),
-        "ring_cell int, ring_from long, ring_to long, shard int, ring_slot long",
+        place_cells(counts, shards, points), "cell int, first long, last long, shard int, first_slot long"
     )
-    rank = F.row_number().over(Window.partitionBy("ring_cell").orderBy(key, "ring_tie")) - 1
+    rank = F.row_number().over(Window.partitionBy("cell").orderBy("key", "tie")) - 1
     return (
-        rows.withColumns({"ring_cell": cell, "ring_tie": F.xxhash64(*rows.columns)})
-        .withColumn("ring_rank", rank)
-        .join(F.broadcast(placed), "ring_cell")
-        .filter("ring_rank >= ring_from and ring_rank < ring_to")
-        .withColumn("slot", F.col("ring_slot") + F.col("ring_rank") - F.col("ring_from"))
-        .select(*rows.columns, "shard", "slot")
+        own.withColumn("rank", rank)
+        .join(F.broadcast(placed), "cell")
+        .filter("rank >= first and rank < last")
+        .select("row.*", "shard", (F.col("first_slot") + F.col("rank") - F.col("first")).alias("slot"))
     )

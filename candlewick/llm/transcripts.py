@@ -117,17 +117,21 @@ def learn_roles(turns: DataFrame) -> RoleModel:
 
 
 def split_turns(transcript: str, model: RoleModel) -> list[dict[str, str]]:
-    """The turns of one transcript, without speaker markers and blank lines around them."""
+    """The turns of one transcript, without speaker markers and blank lines around them.
+
+    A turn without text stays if a marker names its speaker.
+    """
     lines = transcript.split("\n")
     features = line_features(lines)
     turns: list[dict] = []
     for line, marker, state in zip(lines, features[:, 0].tolist(), model.states(features), strict=True):
         if state % 2 == 0 or not turns:
-            turns.append({"role": ROLES[state // 2], "text": []})
-            if model.marks_speaker(marker):
+            turns.append({"role": ROLES[state // 2], "text": [], "marked": model.marks_speaker(marker)})
+            if turns[-1]["marked"]:
                 line = line[MARKER.match(line).end() :]
         turns[-1]["text"].append(line)
-    return [turn | {"text": text} for turn in turns if (text := "\n".join(turn["text"]).strip("\n"))]
+    texts = ["\n".join(turn["text"]).strip("\n") for turn in turns]
+    return [{"role": turn["role"], "text": text} for turn, text in zip(turns, texts, strict=True) if text or turn["marked"]]
 
 
 def parse_transcripts(transcripts: DataFrame, model: RoleModel) -> DataFrame:
@@ -135,7 +139,8 @@ def parse_transcripts(transcripts: DataFrame, model: RoleModel) -> DataFrame:
 
     Returns ``conv_id``, ``turns`` (role, text) and ``rendered``, where every
     turn is ``<|role|>``, a line break, its text and ``<|end|>``.  A null
-    transcript gives nulls, an empty one no turns.  Repeated rows are parsed
+    transcript gives nulls, an empty one no turns; a turn with a speaker marker
+    and no text has an empty text.  Repeated rows are parsed
     one by one; other columns are ignored; an empty table gives no rows.
     """
 

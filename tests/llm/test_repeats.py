@@ -8,7 +8,8 @@ from hashlib import sha256
 import pytest
 
 from candlewick.llm.lines import remove_repeated_lines
-from candlewick.llm.passages import remove_repeated_passages
+from candlewick.llm.passages import RepeatedPhrases, remove_repeated_passages
+from candlewick.llm.stretches import Stretch
 from candlewick.llm.suffixes import deep_shallow_order, remove_repeated_bytes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -50,6 +51,15 @@ def test_byte_strings_equal_brute_force(documents, corpus):
     assert {row.doc_id: (row.n_bytes, row.n_removed, row.n_spans, row.kept_sha256) for row in found} == want
 
 
+def test_common_phrase_among_very_many_words():
+    """More different words around one anchor than there are letters."""
+    passage = b" ".join(b"shared%d" % i for i in range(40))
+    texts = [b" ".join([b"w%d-%d" % (i, j) for j in range(60_000)] + [passage]) for i in range(20)]
+    group = [Stretch(text, 0, 1, []) for text in texts]
+    found = list(RepeatedPhrases(35).compare([group]))
+    assert len(found) == 20 and {places[0] for _, places in found} == {(60_000, 60_040)}
+
+
 def test_suffix_order_is_sorted_order():
     rng = random.Random(3)
     texts = [bytes(rng.choices(b"ab", k=rng.randrange(12))) for _ in range(300)]
