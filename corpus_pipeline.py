@@ -23,16 +23,44 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return judge_documents(docs).filter("kept").select(*docs.columns)
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a column that numbers its rows, as ids may repeat or be null, and that column's name."""
+    number = "row_number"
+    while number in docs.columns:
+        number += "_"
+    return docs.withColumn(number, F.monotonically_increasing_id()), number
+
+
+def spare_copies(rows: DataFrame, number: str) -> DataFrame:
+    """Numbers of all rows but the one with the lowest doc_id in each group of near duplicates."""
+    texts = rows.select(F.col(number).alias("doc_id"), "text")
+    groups = near_duplicates(texts).filter("n_shingles > 0").select(F.col("doc_id").alias(number), "component_id")
+    ranked = groups.join(rows.select(number, "doc_id"), number)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", number)
+    kept = ranked.groupBy("component_id").agg(F.min_by(number, order).alias(number))
+    return stored(groups.join(kept, number, "left_anti").select(number), "spare-copies")
+
+
 def without_line_blocks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without repeated line blocks; those with nothing else in them go."""
-    cleaned = remove_repeated_lines(docs).filter("n_removed = 0 or trim(text) != ''")
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """Documents without repeated line blocks; those with nothing else in them go.
+
+    Near duplicates of a lower document are left whole.  Cut down to the lines
+    that differ, they would no longer look alike, and the next stage would keep
+    their fragments.
+    """
+    rows, number = numbered(docs)
+    rows = stored(rows, "numbered-documents")
+    copies = spare_copies(rows, number)
+    cleaned = remove_repeated_lines(rows).join(copies, number, "left_anti").filter(r"n_removed = 0 or text rlike '\\S'")
+    cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cleaned.select(docs.columns).unionByName(rows.join(copies, number, "left_semi").select(docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The lowest doc_id of each group of near duplicates."""
-    copies = near_duplicates(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates, that with the lowest doc_id; texts without words stay."""
+    rows, number = numbered(docs)
+    rows = stored(rows, "numbered-documents")
+    return rows.join(spare_copies(rows, number), number, "left_anti").select(docs.columns)
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
