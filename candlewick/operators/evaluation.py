@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.arrays import argmax
 from candlewick.functions.timeparse import bucket_start, interval_seconds_col
 from candlewick.operators.quality import drop_incomplete
+from candlewick.operators.ranking import score_counts, separation
 from candlewick.operators.resample import mean_ignoring_nan
 from candlewick.schema import BAR_FIELDS
 
@@ -112,53 +113,37 @@ def classification_metrics(attached: DataFrame) -> DataFrame:
     )
 
 
-def roc_curve(attached: DataFrame, single_target_models: DataFrame) -> DataFrame:
-    """False and true positive rates at every distinct score of the class at position 1.
+def class_score_counts(attached: DataFrame, single_target_models: DataFrame) -> DataFrame:
+    """Counts per model and distinct score (``threshold``) of the class at position 1.
 
     Positives are rows whose label is that class (``none`` for long-only
-    models, ``short`` otherwise).  Counts per distinct score are aggregated
-    first; running sums then run over those distinct scores per model.
+    models, ``short`` otherwise).
     """
-    rows = attached.where(F.col("label").isNotNull()).join(
-        F.broadcast(single_target_models.select("model_id")), "model_id"
-    )
+    rows = attached.where(F.col("label").isNotNull()).join(single_target_models.select("model_id"), "model_id")
     positive = F.when(F.col("sides") == 2, "short").otherwise("none")
     score = F.when(F.col("sides") == 2, F.col("short_score")).otherwise(F.col("none_score"))
-    per_score = rows.groupBy("model_id", score.alias("threshold")).agg(
-        F.count_if(F.col("label") == positive).alias("_p"),
-        F.count_if(F.col("label") != positive).alias("_n"),
-    )
-    w = Window.partitionBy("model_id").orderBy(F.desc("threshold"))
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    until = w.rowsBetween(Window.unboundedPreceding, 0)
-    zero = F.lit(0).cast("bigint")
-    start = F.struct(F.lit(float("inf")).alias("threshold"), zero.alias("_tp"), zero.alias("_fp"))
-    own = F.struct("threshold", "_tp", "_fp")
-    points = per_score.select(
-        "model_id", "threshold", F.row_number().over(w).alias("_place"),
-        F.sum("_p").over(until).alias("_tp"), F.sum("_n").over(until).alias("_fp"),
-        F.sum("_p").over(whole).alias("_P"), F.sum("_n").over(whole).alias("_N"),
-    ).select("model_id", "_P", "_N", F.inline(F.when(F.col("_place") == 1, F.array(start, own)).otherwise(F.array(own))))
-    valid = (F.col("_P") > 0) & (F.col("_N") > 0)
-    return points.select(
-        "model_id", "threshold",
-        F.when(valid, F.col("_fp") / F.col("_N")).alias("fpr"),
-        F.when(valid, F.col("_tp") / F.col("_P")).alias("tpr"),
-    )
+    return score_counts(rows.withColumn("threshold", score), ["model_id"], "threshold", F.col("label") == positive)
 
 
-def roc_auc(curve: DataFrame) -> DataFrame:
-    """Trapezoid area under each model's curve, rounded half-even to three decimals."""
-    w = Window.partitionBy("model_id").orderBy(F.desc("threshold"))
-    seg = curve.select(
-        "model_id",
-        ((F.col("fpr") - F.lag("fpr").over(w)) * (F.col("tpr") + F.lag("tpr").over(w)) / 2).alias("_a"),
-        F.col("fpr").isNull().alias("_null"),
-    )
-    return seg.groupBy("model_id").agg(
-        F.when(F.max(F.col("_null").cast("int")) == 1, F.lit(None).cast("double"))
-        .otherwise(F.bround(F.sum("_a"), 3)).alias("auc")
+def roc_curve(counts: DataFrame) -> DataFrame:
+    """False and true positive rates at every distinct score, from no row at an infinite threshold on.
+
+    Rates are null for models that lack positives or others.
+    """
+    valid = (F.col("all_positives") > 0) & (F.col("all_others") > 0)
+    own = F.struct(
+        "threshold",
+        F.when(valid, (F.col("others_above") + F.col("others")) / F.col("all_others")).alias("fpr"),
+        F.when(valid, (F.col("positives_above") + F.col("positives")) / F.col("all_positives")).alias("tpr"),
     )
+    start = F.struct(F.lit(float("inf")).alias("threshold"), F.when(valid, 0.0).alias("fpr"), F.when(valid, 0.0).alias("tpr"))
+    highest = F.col("positives_above") + F.col("others_above") == 0
+    return counts.select("model_id", F.inline(F.when(highest, F.array(start, own)).otherwise(F.array(own))))
+
+
+def roc_auc(counts: DataFrame) -> DataFrame:
+    """Area under each model's curve, rounded half-even to three decimals."""
+    return separation(counts, ["model_id"]).withColumn("auc", F.bround("auc", 3))
 
 
 def operating_points(curve: DataFrame, level: float = 0.6) -> DataFrame:

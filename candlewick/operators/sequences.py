@@ -12,7 +12,7 @@ def _w(key: str = "symbol"):
     return Window.partitionBy(key).orderBy("ts")
 
 
-def number_from_newest(rows: DataFrame, key: str = "symbol") -> DataFrame:
+def number_from_newest(rows: DataFrame, key: str | list[str] = "symbol") -> DataFrame:
     """Add ``_n`` (rows of the key) and ``_d`` (0 for the newest row)."""
     return rows.withColumn(
         "_d", (F.row_number().over(Window.partitionBy(key).orderBy(F.desc("ts"))) - 1)
@@ -53,7 +53,7 @@ def sequence_windows(
 
 
 def chrono_split(
-    rows: DataFrame, validation: float = 0.2, test: float = 0.1, key: str = "symbol"
+    rows: DataFrame, validation: float = 0.2, test: float = 0.1, key: str | list[str] = "symbol"
 ) -> DataFrame:
     """Add ``split``: newest ``floor(n * test)`` rows are test, up to ``floor(n * (v + t))`` validation."""
     both = validation + test

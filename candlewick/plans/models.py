@@ -9,7 +9,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.models import specifications, train
+from candlewick.models import experiments, specifications, train
 from candlewick.models.examples import class_examples, fit_scaler, regression_examples, scaled_features
 from candlewick.operators import registry as reg
 from candlewick.operators.align import aligned_panel
@@ -186,3 +186,19 @@ def smote(spark: SparkSession, folder: str, k: int = 5, seed: int = 42) -> DataF
     vec = F.filter(F.array("z_open", "z_high", "z_low", "z_close", "z_volume"), lambda c: c.isNotNull())
     examples = z.join(lab, ["symbol", "ts"]).select("symbol", "ts", vec.alias("v"), "label")
     return oversample(examples, k, seed)
+
+
+def bulk_experiments(
+    spark: SparkSession,
+    folder: str,
+    foresights: tuple[int, ...] = (12, 24, 48),
+    buys: tuple[float, ...] = (0.005, 0.01, 0.02),
+    root: str | None = None,
+) -> DataFrame:
+    """A model of long signals for every symbol, horizon and buy threshold, and how well each does on unseen bars.
+
+    Models are saved under ``root``/models, all scored examples under ``root``/scores.
+    """
+    bars = stored(clean_bars(spark, folder), "clean-bars")
+    scores = experiments.run_experiments(bars, root or new_run_dir(spark, "experiments"), list(foresights), list(buys))
+    return experiments.compare_experiments(scores, bars.select("symbol").distinct(), list(foresights), list(buys))

@@ -114,19 +114,19 @@ def classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.classification_metrics(attached(spark, folder))
 
 
-def _curve(spark: SparkSession, folder: str) -> DataFrame:
-    registry = read_table(spark, folder, "model_registry")
-    single = registry.where(F.size("targets") == 1)
-    return evaluation.roc_curve(attached(spark, folder), single)
+def class_score_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts per distinct score, for models with one target."""
+    single = read_table(spark, folder, "model_registry").where(F.size("targets") == 1)
+    return evaluation.class_score_counts(attached(spark, folder), single)
 
 
 def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
-    return _curve(spark, folder)
+    return evaluation.roc_curve(class_score_counts(spark, folder))
 
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
-    return evaluation.roc_auc(_curve(spark, folder))
+    return evaluation.roc_auc(class_score_counts(spark, folder))
 
 
 def operating_points(spark: SparkSession, folder: str, level: float = 0.6) -> DataFrame:
-    return evaluation.operating_points(_curve(spark, folder), level)
+    return evaluation.operating_points(roc_curve(spark, folder), level)

@@ -160,8 +160,9 @@ def test_auc_example(spark):
     rows = [(1, "none" if lab else "long", 0.0, None, s, 1) for lab, s in zip([0, 0, 1, 1], [0.1, 0.4, 0.35, 0.8])]
     att = spark.createDataFrame(rows, "model_id int, label string, long_score double, short_score double, "
                                       "none_score double, sides int")
-    curve = evaluation.roc_curve(att, spark.createDataFrame([(1,)], "model_id int"))
-    assert evaluation.roc_auc(curve).collect()[0]["auc"] == 0.75
+    counts = evaluation.class_score_counts(att, spark.createDataFrame([(1,)], "model_id int"))
+    curve = evaluation.roc_curve(counts)
+    assert evaluation.roc_auc(counts).collect()[0]["auc"] == 0.75
 
 
 def test_parse_hyperparams_values(spark):

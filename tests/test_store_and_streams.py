@@ -147,7 +147,8 @@ def test_stopped_search_resumes(spark, sf001):
 def test_roc_of_a_worked_example(spark):
     rows = [(1, "none", 0.9), (1, "long", 0.8), (1, "none", 0.7), (1, "long", 0.1)]
     attached = spark.createDataFrame([(m, lab, s, 1, None) for m, lab, s in rows], "model_id int, label string, none_score double, sides int, short_score double")
-    curve = evaluation.roc_curve(attached, attached.select("model_id").distinct())
+    counts = evaluation.class_score_counts(attached, attached.select("model_id").distinct())
+    curve = evaluation.roc_curve(counts)
     points = [(row.fpr, row.tpr) for row in curve.orderBy(F.desc("threshold")).collect()]
     assert points == [(0, 0), (0, 0.5), (0.5, 0.5), (0.5, 1), (1, 1)]
-    assert evaluation.roc_auc(curve).first()["auc"] == 0.75
+    assert evaluation.roc_auc(counts).first()["auc"] == 0.75
