@@ -12,11 +12,19 @@ from pyspark.sql import functions as F
 from candlewick.models import experiments, specifications, train
 from candlewick.models.examples import class_examples, fit_scaler, regression_examples, scaled_features
 from candlewick.operators import registry as reg
+from candlewick.operators import versions
 from candlewick.operators.align import aligned_panel
-from candlewick.plans.bars import clean_bars
-from candlewick.session import new_run_dir, stored
+from candlewick.operators.quality import drop_incomplete
+from candlewick.operators.resample import resample_mean
+from candlewick.plans.bars import clean_bars, scanned_bars
+from candlewick.session import exists, new_run_dir, stored
 from candlewick.sources.tables import read_table
 
+#: The specification of the classifier that is fitted by default.
+CLASSIFIER = reg.ModelSpec(
+    foresight=48, hindsight=8, buy_threshold=0.02, sell_threshold=None, targets=("ZYXT",), inputs=("ZYXT",)
+)
+
 
 def train_regressor(spark: SparkSession, folder: str, target: str = "ZYXT", out_root: str | None = None) -> DataFrame:
     """Fit boosted trees to the best return within 48 bars; test-row predictions."""
@@ -97,15 +105,25 @@ def tune_hyperparameters(spark: SparkSession, folder: str, target: str = "ZYXT",
     return trials.select("trial", "params", "loss", "seconds", "best")
 
 
-def score_batch(spark: SparkSession, folder: str, spec: reg.ModelSpec | None = None) -> DataFrame:
-    """Find the registered model matching the specification, load it and score every example, the newest included."""
-    fitted_spec, _, registry_path, scaler_path = fit_and_register_classifier(spark, folder)
-    spec = spec or fitted_spec
-    model_id, model_path = reg.find_model(spark.read.parquet(registry_path), spec)
+def score_batch(
+    spark: SparkSession, folder: str, spec: reg.ModelSpec = CLASSIFIER, root: str | None = None
+) -> DataFrame:
+    """Find the registered model matching the specification, load it and score every example, the newest included.
+
+    Models, their scaler and their registry are those that an earlier
+    ``fit_and_register_classifier`` left under ``root``.  Without any there, the
+    usual classifier is fitted first.
+    """
+    root = root or new_run_dir(spark, "classifier")
+    if not exists(spark, f"{root}/registry/_SUCCESS"):
+        fit_and_register_classifier(spark, folder, root=root)
+    model_id, model_path = reg.find_model(spark.read.parquet(f"{root}/registry"), spec)
     model = LogisticRegressionModel.load(model_path)
-    target = spec.targets[0]
-    ex = class_examples(clean_bars(spark, folder), target, sell=spec.sell_threshold, split=False, labelled=False)
-    scored = train.class_scores(model, scaled_features(ex, spark.read.parquet(scaler_path)), _classes(spec.sell_threshold))
+    bars = clean_bars(spark, folder)
+    ex = class_examples(
+        bars, spec.targets[0], spec.hindsight, spec.foresight, spec.buy_threshold, spec.sell_threshold, split=False, labelled=False
+    )
+    scored = train.class_scores(model, scaled_features(ex, spark.read.parquet(f"{root}/scaler")), _classes(spec.sell_threshold))
     return scored.select(F.lit(model_id).alias("model_id"), "symbol", "ts", "label", "predicted", "scores")
 
 
@@ -153,19 +171,70 @@ def recommend_latest(spark: SparkSession, folder: str, spec_ids: list[int] | Non
     newest = train_specifications(spark, folder, spec_ids).groupBy("spec_id").agg(
         F.max("ts").alias("ts"), F.max_by("scores", "ts").alias("scores")
     )
-    models = read_table(spark, folder, "model_registry").select(
+    return recommended(newest, read_table(spark, folder, "model_registry"))
+
+
+def recommended(scored: DataFrame, registry: DataFrame) -> DataFrame:
+    """``scored`` (spec_id, ts, scores) with the symbol and side of the first best score.
+
+    Side ``none`` without a symbol is recommended if the last score is as high.
+    """
+    models = registry.select(
         F.col("model_id").alias("spec_id"), F.array_sort(F.array_distinct("targets")).alias("targets"),
         F.when(F.col("sell_threshold").isNull(), 1).otherwise(2).alias("sides"),
     )
     best = F.array_position("scores", F.array_max("scores")).cast("int") - 1
     none = F.element_at("scores", -1) == F.array_max("scores")
-    return newest.join(models, "spec_id").select(
+    return scored.join(models, "spec_id").select(
         "spec_id", "ts", "scores",
         F.when(~none, F.get("targets", F.floor(best / F.col("sides")).cast("int"))).alias("symbol"),
         F.when(none, "none").when(best % F.col("sides") == 0, "long").otherwise("short").alias("side"),
     )
 
 
+def live_round(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """One round of the live feed: update the store, score each specification's newest bars, recommend one position.
+
+    ``root`` keeps the store and the models between rounds.  Models are trained
+    in the first round, on the bars as delivered; later rounds only load them.
+    New quote responses are applied before anything is scored, those applied
+    earlier not again.  Specifications without a model are reported under
+    ``root``/without_model.
+    """
+    root = root or new_run_dir(spark, "live")
+    registry = read_table(spark, folder, "model_registry")
+    if not exists(spark, f"{root}/registry/_SUCCESS"):
+        train_specifications(spark, folder, root=root)
+    if not versions.version_paths(spark, f"{root}/store"):
+        versions.publish(scanned_bars(spark, folder).withColumn("origin", F.lit("store")), f"{root}/store")
+    versions.extend_with_quotes(spark, f"{root}/store", read_table(spark, folder, "quote_payloads"))
+
+    bars = versions.read_series(spark, f"{root}/store")
+    traded = bars.where("origin != 'quotes' and volume is not null").select("symbol").distinct().withColumn("traded", F.lit(True))
+    known = F.when((F.col("origin") != "quotes") | F.col("traded"), F.col("volume"))
+    bars = stored(bars.join(traded, "symbol", "left").withColumn("volume", known).drop("traded"), "live-bars")
+
+    models = spark.read.parquet(f"{root}/registry") if exists(spark, f"{root}/registry/_SUCCESS") else None
+    paths = {row.model_id: row.model_path for row in models.collect()} if models else {}
+    specs = registry.join(reg.register_best_model(registry).select("spec_id"), F.col("model_id") == F.col("spec_id"), "left_semi")
+    missing = specs.where(~F.col("model_id").isin(list(paths))).select("model_id", F.localtimestamp().alias("run_at"))
+    missing.write.mode("append").parquet(f"{root}/without_model")
+    clean: dict[str, DataFrame] = {}
+    newest = []
+    for spec in specs.where(F.col("model_id").isin(list(paths))).orderBy("model_id").collect():
+        interval = spec.hindsight_interval
+        if interval not in clean:
+            clean[interval] = stored(drop_incomplete(resample_mean(bars, interval)), "live-clean")
+        panel = aligned_panel(clean[interval], sorted({*spec.targets, *spec.inputs}))
+        last = stored(specifications.panel_rows(panel, spec).orderBy(F.desc("ts")).limit(1), "live-newest")
+        positions = len(set(spec.targets)) * (1 if spec.sell_threshold is None else 2) + 1
+        scored = specifications.score_positions(last, positions, paths[spec.model_id])
+        newest.append(scored.select(F.lit(spec.model_id).alias("spec_id"), "ts", "scores"))
+    if not newest:
+        return spark.createDataFrame([], "spec_id int, ts timestamp_ntz, scores array<double>, symbol string, side string")
+    return recommended(reduce(DataFrame.unionByName, newest), registry)
+
+
 def build_training_set(spark: SparkSession, folder: str, target: str = "ZYXT", family: str = "regression") -> DataFrame:
     """Raw bars to split, scaled, labelled sequence examples, regression or classification labels."""
     bars = clean_bars(spark, folder)
