@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # href values of <a> tags, single- or double-quoted; group 1 is the quoted value.
-LINK_PATTERN = r"""<[aA]\s[^>]*?\b[hH][rR][eE][fF]\s*=\s*("[^"]*"|'[^']*')"""
+LINK_PATTERN = r"""<[aA]\s(?:[^>]*?\s)?[hH][rR][eE][fF]\s*=\s*("[^"]*"|'[^']*')"""
 
 
 def extract_symbols(pages: DataFrame, marker: str = "/symbol/") -> DataFrame:
