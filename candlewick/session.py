@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,6 +62,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(found.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(found))
 
 
+#: Tables written by ``stored`` within each open ``scratch_tables`` block, the innermost last.
+_scratch: list[list[str]] = []
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``stored`` writes within this block when it ends.
+
+    Whatever is needed later must have been written otherwise by then.
+    """
+    _scratch.append([])
+    try:
+        yield
+    finally:
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, _scratch.pop()):
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a table in the work root and read it back.
 
@@ -67,5 +87,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     steps before run once and a lost executor doesn't bring them back.
     """
     path = new_run_dir(df.sparkSession, name)
+    if _scratch:
+        _scratch[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

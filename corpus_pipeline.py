@@ -14,7 +14,7 @@ from candlewick.llm.mixing import mixed_documents
 from candlewick.llm.packing import pack_documents
 from candlewick.llm.quality import judge_documents
 from candlewick.llm.queries import SOURCE_WEIGHTS, vocabulary_file
-from candlewick.session import stored
+from candlewick.session import new_run_dir, scratch_tables, stored
 from candlewick.sources.tables import read_table
 
 
@@ -33,12 +33,17 @@ def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
 
 def spare_copies(rows: DataFrame, number: str) -> DataFrame:
     """Numbers of all rows but the one with the lowest doc_id in each group of near duplicates."""
-    texts = rows.select(F.col(number).alias("doc_id"), "text")
-    groups = near_duplicates(texts).filter("n_shingles > 0").select(F.col("doc_id").alias(number), "component_id")
-    ranked = groups.join(rows.select(number, "doc_id"), number)
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", number)
-    kept = ranked.groupBy("component_id").agg(F.min_by(number, order).alias(number))
-    return stored(groups.join(kept, number, "left_anti").select(number), "spare-copies")
+    spark = rows.sparkSession
+    path = new_run_dir(spark, "spare-copies")
+    with scratch_tables(spark):
+        texts = rows.select(F.col(number).alias("doc_id"), "text")
+        groups = near_duplicates(texts).filter("n_shingles > 0").select(F.col("doc_id").alias(number), "component_id")
+        groups = stored(groups, "copy-groups")
+        ranked = groups.join(rows.select(number, "doc_id"), number)
+        order = F.struct(F.col("doc_id").isNull(), "doc_id", number)
+        kept = ranked.groupBy("component_id").agg(F.min_by(number, order).alias(number))
+        groups.join(kept, number, "left_anti").select(number).write.parquet(path)
+    return spark.read.schema(f"{number} long").parquet(path)
 
 
 def without_line_blocks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
