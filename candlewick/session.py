@@ -62,6 +62,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(found.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(found))
 
 
+#: Spark's setting for removing shuffle files at the end of a query.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: Tables written by ``stored`` within each open ``scratch_tables`` block, the innermost last.
 _scratch: list[list[str]] = []
 
@@ -80,6 +83,24 @@ def scratch_tables(spark: SparkSession) -> Iterator[None]:
             path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
+@contextmanager
+def spent_shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove the shuffle files of each query in this block when the query ends.
+
+    For queries that write their result: nothing reads those files again, and
+    otherwise they stay on the executors' disks until the driver collects garbage.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a table in the work root and read it back.
 
@@ -89,5 +110,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     if _scratch:
         _scratch[-1].append(path)
-    df.write.parquet(path)
+    with spent_shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -14,7 +14,7 @@ from candlewick.llm.mixing import mixed_documents
 from candlewick.llm.packing import pack_documents
 from candlewick.llm.quality import judge_documents
 from candlewick.llm.queries import SOURCE_WEIGHTS, vocabulary_file
-from candlewick.session import new_run_dir, scratch_tables, stored
+from candlewick.session import new_run_dir, scratch_tables, spent_shuffles_removed, stored
 from candlewick.sources.tables import read_table
 
 
@@ -35,7 +35,7 @@ def spare_copies(rows: DataFrame, number: str) -> DataFrame:
     """Numbers of all rows but the one with the lowest doc_id in each group of near duplicates."""
     spark = rows.sparkSession
     path = new_run_dir(spark, "spare-copies")
-    with scratch_tables(spark):
+    with scratch_tables(spark), spent_shuffles_removed(spark):
         texts = rows.select(F.col(number).alias("doc_id"), "text")
         groups = near_duplicates(texts).filter("n_shingles > 0").select(F.col("doc_id").alias(number), "component_id")
         groups = stored(groups, "copy-groups")
