@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.calendar import calendar_columns
 from candlewick.models.examples import fit_scaler
-from candlewick.operators import align, horizon, labels, scaling, sequences
+from candlewick.operators import align, horizon, influence, labels, scaling, sequences
 from candlewick.plans.bars import clean_bars
 from candlewick.schema import BAR_FIELDS
 from candlewick.session import stored
@@ -225,3 +225,8 @@ def assemble_examples(spark: SparkSession, folder: str, target: str = "ZYXT", pe
     path = persist_path or new_run_dir(spark, "examples")
     examples.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def rank_input_symbols(spark: SparkSession, folder: str, h: int = 48, buy: float = 0.02) -> DataFrame:
+    """For each target, all symbols by how closely their rises go with its later long signals in training rows."""
+    return influence.input_ranking(clean_bars(spark, folder), h, buy)

@@ -183,3 +183,25 @@ SELECT symbol, ts, split, x, y, price FROM (
 WHERE rn >= 8 AND d % (CASE WHEN split = 'training' THEN 4 ELSE 1 END) = 0"""
 
 LABELS_SQL = CLEAN_BARS_WITH + "," + labelled_cte(sell=None) + " SELECT * FROM labelled"
+
+INPUT_RANKING_SQL = CLEAN_BARS_WITH + "," + labelled_cte(sell=None) + "," + split_cte("clean") + """,
+known AS (SELECT symbol, ts FROM (
+  SELECT symbol, ts, split, lead(split, 48) OVER (PARTITION BY symbol ORDER BY ts) AS ahead FROM split_rows)
+  WHERE split = 'training' AND ahead = 'training'),
+t AS (SELECT symbol, ts, (label = 'long')::INTEGER AS is_long FROM labelled SEMI JOIN known USING (symbol, ts)),
+c AS (SELECT symbol, ts, (close / earlier > 1.02::DOUBLE)::INTEGER AS rose FROM (
+  SELECT symbol, ts, close, lag(close, 48) OVER (PARTITION BY symbol ORDER BY ts) AS earlier FROM clean) WHERE earlier <> 0),
+found AS (
+  SELECT t.symbol AS target, c.symbol AS candidate, count(*) AS n, sum(is_long) AS l, sum(rose) AS r,
+    sum(is_long * rose) AS b FROM t JOIN c USING (ts) GROUP BY ALL),
+symbols AS (SELECT DISTINCT symbol FROM clean),
+pairs AS (
+  SELECT x.symbol AS target, y.symbol AS candidate, coalesce(n, 0) AS n, coalesce(l, 0)::BIGINT AS l,
+    coalesce(r, 0)::BIGINT AS r, coalesce(b, 0)::BIGINT AS b
+  FROM symbols x CROSS JOIN symbols y LEFT JOIN found f ON f.target = x.symbol AND f.candidate = y.symbol),
+measured AS (
+  SELECT *, CASE WHEN l * (n - l) > 0 AND r * (n - r) > 0
+    THEN round((n * b - l * r) / (sqrt(l * (n - l)::DOUBLE) * sqrt(r * (n - r)::DOUBLE)), 6) END AS correlation FROM pairs)
+SELECT target, candidate, n AS rows, l AS longs, r AS rises, b AS both, correlation,
+  row_number() OVER (PARTITION BY target ORDER BY abs(correlation) DESC NULLS LAST, candidate) AS rank
+FROM measured"""

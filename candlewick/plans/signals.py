@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.operators import evaluation, signals
+from candlewick.operators import evaluation, lateness, signals
 from candlewick.plans.bars import scanned_bars
 from candlewick.schema import BAR_FIELDS
+from candlewick.sources.bars import scan_bars_with_arrival
 from candlewick.sources.tables import read_table
 
 
@@ -130,3 +131,11 @@ def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
 
 def operating_points(spark: SparkSession, folder: str, level: float = 0.6) -> DataFrame:
     return evaluation.operating_points(roc_curve(spark, folder), level)
+
+
+def audit_late_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per logged prediction and input symbol: bars read, and what of them came or changed after it was scored."""
+    registry = read_table(spark, folder, "model_registry")
+    series = evaluation.model_series(scanned_bars(spark, folder), registry.withColumn("targets", F.col("inputs")))
+    delivered = scan_bars_with_arrival(read_table(spark, folder, "bars"))
+    return lateness.late_inputs(read_table(spark, folder, "prediction_log"), registry, delivered, series)

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the prediction-log jobs in :mod:`candlewick.plans.signals`."""
 
+from candlewick.plans.bars_sql import SCANNED_ARRIVAL_CTE, clean_cte
+
 PREDICTION_ROWS_WITH = """
 WITH layout AS (
   SELECT model_id, foresight, CASE WHEN sell_threshold IS NULL THEN 1 ELSE 2 END AS sides,
@@ -84,3 +86,31 @@ per_fold AS (
 )
 SELECT study_id, trial, count(fl) AS folds, avg(fl) AS mean_loss, avg(fa) AS mean_accuracy
 FROM per_fold GROUP BY study_id, trial"""
+
+# A series is named by its symbol and interval.
+LATE_INPUTS_SQL = "WITH " + SCANNED_ARRIVAL_CTE + """,
+minutes(width, m) AS (VALUES ('5T', 5), ('15T', 15), ('30T', 30), ('1H', 60), ('3H', 180), ('1D', 1440)),
+inputs AS (SELECT model_id, hindsight, hindsight_interval AS width, unnest(list_distinct(inputs)) AS code FROM model_registry),
+delivered AS (
+  SELECT s.symbol || '/' || width AS symbol, time_bucket(to_minutes(m), ts) AS ts, open, high, low, close, volume, received_at
+  FROM scanned_arrival s JOIN (SELECT DISTINCT code, width FROM inputs) i ON s.symbol = i.code JOIN minutes USING (width)
+),
+resampled AS (
+  SELECT symbol, ts, """ + ", ".join(
+    f"avg(CASE WHEN NOT isnan({f}) THEN {f} END) AS {f}" for f in ["open", "high", "low", "close", "volume"]
+) + " FROM delivered GROUP BY symbol, ts)," + clean_cte() + """,
+numbered AS (SELECT symbol, ts, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS n FROM clean),
+asked AS (
+  SELECT pred_id, p.model_id, p.ts, logged_at, code, hindsight, code || '/' || width AS symbol
+  FROM (SELECT DISTINCT pred_id, model_id, ts, logged_at FROM prediction_log) p JOIN inputs USING (model_id)
+),
+windows AS (SELECT a.*, b.n AS last FROM asked a ASOF LEFT JOIN numbered b ON a.symbol = b.symbol AND a.ts >= b.ts),
+late AS (
+  SELECT pred_id, code, count(*) AS late_rows, count(DISTINCT n) AS late_bars
+  FROM windows w JOIN (SELECT symbol, n, received_at FROM delivered JOIN numbered USING (symbol, ts)) d
+    ON w.symbol = d.symbol AND n <= last AND n > last - hindsight AND received_at > logged_at
+  GROUP BY ALL
+)
+SELECT pred_id, model_id, code AS symbol, least(coalesce(last, 0), hindsight) AS bars,
+  coalesce(late_bars, 0) AS late_bars, coalesce(late_rows, 0) AS late_rows
+FROM windows LEFT JOIN late USING (pred_id, code)"""

@@ -20,6 +20,7 @@ CASES = [
     (datasets.signal_windows_only, datasets_sql.SIGNAL_WINDOWS_SQL),
     (datasets.stack_symbol_features, datasets_sql.STACKED_FEATURES_SQL),
     (datasets.regression_mse, datasets_sql.REGRESSION_MSE_SQL),
+    (datasets.rank_input_symbols, datasets_sql.INPUT_RANKING_SQL),
     (datasets.assemble_examples, datasets_sql.ASSEMBLED_EXAMPLES_SQL),
 ]
 

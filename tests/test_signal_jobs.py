@@ -13,6 +13,7 @@ CASES = [
     (signals.argmax, signals_sql.FIRST_MAXIMUM_SQL),
     (signals.recommend, signals_sql.RECOMMENDATIONS_SQL),
     (signals.confident_signals, signals_sql.CONFIDENT_SIGNALS_SQL),
+    (signals.audit_late_inputs, signals_sql.LATE_INPUTS_SQL),
     (registry.trial_log_summary, signals_sql.TRIAL_LOG_SUMMARY_SQL),
     (registry.best_trial, signals_sql.BEST_TRIAL_SQL),
     (registry.cv_summary, signals_sql.CV_SUMMARY_SQL),
