@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 import subprocess
 import sys
 
@@ -119,6 +120,17 @@ def test_streams_do_not_depend_on_batches(spark, cuts):
     assert found == [(minute(0), 1.75, 4), (minute(30), 3.0, 1), (minute(90), 5.0, 1)]
 
 
+def delivered_bars(spark):
+    rows = [(symbol, f"{symbol}.csv", str(minute(i)), 1.0, 1.0, 1.0, float(i), None, minute(i)) for symbol in "AB" for i in range(90)]
+    return spark.createDataFrame(rows, jobs.DELIVERED_SCHEMA)
+
+
+def test_arrivals_are_shuffled_once(spark, capsys):
+    bars = delivered_bars(spark).select("symbol", F.col("ts").cast("timestamp_ntz").alias("ts"), "close", "received_at")
+    jobs.with_earlier_max(bars, "symbol", distinct=True).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[.*close#", capsys.readouterr().out)) == 1
+
+
 def test_missing_stream_state_is_an_error(spark):
     with pytest.raises(RuntimeError):
         state.previous_state(spark, new_run_dir(spark, "no-state"), 3, "a int")
