@@ -131,6 +131,23 @@ def test_arrivals_are_shuffled_once(spark, capsys):
     assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[.*close#", capsys.readouterr().out)) == 1
 
 
+def test_arrivals_are_judged_once(spark, monkeypatch):
+    judged, compare = spark.sparkContext.accumulator(0), jobs.with_earlier_max
+
+    def counted(batches):
+        for batch in batches:
+            judged.add(batch.num_rows)
+            yield batch
+
+    def compare_and_count(*args, **options):
+        rows = compare(*args, **options)
+        return rows.mapInArrow(counted, rows.schema)
+
+    monkeypatch.setattr(jobs, "with_earlier_max", compare_and_count)
+    jobs.ingest_batch(delivered_bars(spark), new_run_dir(spark, "stream-test"), 0)
+    assert judged.value == 180
+
+
 def test_missing_stream_state_is_an_error(spark):
     with pytest.raises(RuntimeError):
         state.previous_state(spark, new_run_dir(spark, "no-state"), 3, "a int")
