@@ -56,7 +56,7 @@ def without_line_blocks(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     rows, number = numbered(docs)
     rows = stored(rows, "numbered-documents")
     copies = spare_copies(rows, number)
-    cleaned = remove_repeated_lines(rows).join(copies, number, "left_anti").filter(r"n_removed = 0 or text rlike '\\S'")
+    cleaned = remove_repeated_lines(rows, number).join(copies, number, "left_anti").filter(r"n_removed = 0 or text rlike '\\S'")
     cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(docs.columns).unionByName(rows.join(copies, number, "left_semi").select(docs.columns))
 

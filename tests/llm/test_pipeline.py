@@ -4,10 +4,13 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
+from candlewick.llm import lines
 from candlewick.llm.fingerprints import fingerprint_documents
 from candlewick.llm.mixing import mixed_documents
 from candlewick.llm.sharding import shard_rows
 from candlewick.llm.transcripts import learn_roles, parse_transcripts
+from candlewick.session import stored
 from corpus_pipeline import STAGES, one_of_each_group, without_line_blocks
 
 
@@ -28,6 +31,19 @@ def test_one_document_of_a_group_stays(spark, documents):
     assert {600, 601, 602} <= left and not {401, 402, 403, 404} & left
 
 
+def test_line_stage_stores_its_texts_once(spark, documents, monkeypatch):
+    with_texts = []
+
+    def noted(df, name):
+        with_texts.extend([name] * ("text" in df.columns))
+        return stored(df, name)
+
+    monkeypatch.setattr(corpus_pipeline, "stored", noted)
+    monkeypatch.setattr(lines, "stored", noted)
+    without_line_blocks(spark, documents, "").collect()
+    assert with_texts == ["numbered-documents"]
+
+
 def test_rows_that_share_a_number_or_have_none(spark):
     text = "made up words that stand in one line of a text that comes three times"
     rows = [(None, text, None, None, None), (1, text, "en", "b", 9), (1, text, "en", "a", 9), (2, None, None, None, None), (2, "", "en", "a", 0)]
