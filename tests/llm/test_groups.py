@@ -9,7 +9,7 @@ from zlib import crc32
 import pytest
 from pyspark.sql import functions as F
 
-from candlewick.llm import fingerprints
+from candlewick.llm import fingerprints, jaccard
 from candlewick.llm.components import components
 from candlewick.llm.jaccard import near_duplicates
 from candlewick.llm.mixing import mix_sources
@@ -50,6 +50,25 @@ def test_near_duplicates_equal_brute_force(documents, corpus):
     assert found == {doc: (len(own), label[doc]) for doc, own in sets.items()}
 
 
+def test_near_copies_are_not_compared_all_with_all(spark, monkeypatch):
+    """The copies are made up: all low documents contain their text, but are too long for a link."""
+    base = [f"w{i}" for i in range(250)]
+    rows = [(i, " ".join(base + [f"other{i}x{k}" for k in range(120)])) for i in range(120)]
+    copies = range(1000, 1120)
+    rows += [(i, " ".join([*base, f"edit{i}", "end"])) for i in copies]
+    compared = []
+
+    def counted(pairs, sets):
+        compared.append(pairs.count())
+        return verified(pairs, sets)
+
+    verified = jaccard.verified
+    monkeypatch.setattr(jaccard, "verified", counted)
+    found = {row.doc_id: row.component_id for row in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: i for i in range(120)} | dict.fromkeys(copies, 1000)
+    assert sum(compared[1:]) < 4 * len(copies)
+
+
 def test_components_of_chains(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, 3), (3, 7), (9, 9), (5, 3)]
     found = {row.node: row.component for row in components(spark.createDataFrame(edges, "a long, b long")).collect()}
